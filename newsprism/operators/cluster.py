@@ -304,15 +304,23 @@ def silhouette(df: DataFrame, in_col: str = "z", id_col: str = "id", cluster_col
     blocks = max(1, math.ceil(n / block_rows))
     blocked = pts.withColumn("_b", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
     others = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    left = blocked.withColumn("_o", others).select(F.col("_b").alias("_i"), F.col("_o").alias("_j"), "id", "cluster", "v")
-    right = blocked.withColumn("_o", others).select(F.col("_o").alias("_i"), F.col("_b").alias("_j"), "id", "cluster", "v")
+    left = blocked.withColumn("_o", others).select(
+        F.col("_b").alias("_li"), F.col("_o").alias("_lj"), "id", "cluster", "v"
+    )
+    right = blocked.withColumn("_o", others).select(
+        F.col("_o").alias("_ri"), F.col("_b").alias("_rj"),
+        F.col("id").alias("rid"), F.col("cluster").alias("rcluster"), F.col("v").alias("rv"),
+    )
+    block_sums = _block_silhouette_sums("v")
+
+    def per_block_pair(lft: pd.DataFrame, rgt: pd.DataFrame) -> pd.DataFrame:
+        rgt = rgt.rename(columns={"rid": "id", "rcluster": "cluster", "rv": "v"})
+        return block_sums(lft[["id", "cluster", "v"]], rgt[["id", "cluster", "v"]])
+
     sums = (
-        left.groupBy("_i", "_j")
-        .cogroup(right.groupBy("_i", "_j"))
-        .applyInPandas(
-            lambda lft, rgt: _block_silhouette_sums("v")(lft.drop(columns=["_i", "_j"]), rgt.drop(columns=["_i", "_j"])),
-            "id BIGINT, own INT, c INT, dsum DOUBLE, cnt BIGINT",
-        )
+        left.groupBy("_li", "_lj")
+        .cogroup(right.groupBy("_ri", "_rj"))
+        .applyInPandas(per_block_pair, "id BIGINT, own INT, c INT, dsum DOUBLE, cnt BIGINT")
         .groupBy("id", "own", "c")
         .agg(F.sum("dsum").alias("dsum"), F.sum("cnt").alias("cnt"))
     )

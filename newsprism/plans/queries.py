@@ -436,3 +436,149 @@ def roc_pr_curves(spark: SparkSession, root: str) -> DataFrame:
     for lab, c in zip(labels, cents):
         ev = ev.withColumn(f"score_{lab}", -F.sqrt(squared_distance(F.col("vector"), F.array(*[F.lit(float(v)) for v in c]))))
     return metrics.roc_pr_points(ev, labels)
+
+
+# ---------------------------------------------------------------- classifier
+
+
+def _report_dir(run_folder: str, name: str) -> str:
+    return f"{run_folder}/reports/{name}"
+
+
+def _write_reports(rows: DataFrame, folder: str, labels: list[str]) -> None:
+    """Accuracy per split, confusion matrix and per-class report of (split?, truth, predicted) rows."""
+    if "split" in rows.columns:
+        metrics.accuracy_by_split(rows).write.mode("errorifexists").parquet(f"{folder}/accuracy")
+    metrics.confusion_matrix(rows, labels).write.mode("errorifexists").parquet(f"{folder}/confusion")
+    metrics.classification_report(rows).write.mode("errorifexists").parquet(f"{folder}/report")
+
+
+def _gold_predictions(spark: SparkSession, root: str, run: runs.ClassifierRun) -> DataFrame:
+    t = _t(spark, root)
+    split = train_test_split(spark, root)
+    scored = runs.score(spark, run, C.gold_texts(t).join(split, "gold_id"))
+    return scored.select("gold_id", "split", "target", "predicted", "probability")
+
+
+def train_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Seed classifier on the training split of the valid labelled rows; test rows with predictions."""
+    run = runs.seed_classifier(spark, root)
+    preds = _gold_predictions(spark, root, run)
+    rows = preds.select("split", F.col("target").alias("truth"), "predicted")
+    _write_reports(rows, _report_dir(run.folder, "gold"), LABELS)
+    return preds.where(F.col("split") == "test").select("gold_id", "target", "predicted")
+
+
+def _scoring_texts(t: Tables, articles: DataFrame) -> DataFrame:
+    usable = articles.where(F.col("title").isNotNull() & F.col("content").isNotNull())
+    return C.preprocessed(t, usable.select("id", "title", "content"))
+
+
+def predict_proba(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    run = runs.seed_classifier(spark, root)
+    scored = runs.score(spark, run, _scoring_texts(t, C.articles(t)))
+    return scored.select("id", "probs", "predicted", "probability")
+
+
+def pseudo_label(spark: SparkSession, root: str) -> DataFrame:
+    """Confident seed-model labels of the unlabelled, deduplicated pool, written with per-class counts."""
+    t = _t(spark, root)
+    run = runs.seed_classifier(spark, root)
+    out = fresh_dir(spark, "pseudo-labels")
+    runs.pseudo_labels(spark, t, run).drop("text").write.mode("errorifexists").parquet(f"{out}/labels")
+    stored = spark.read.parquet(f"{out}/labels")
+    stored.groupBy("target").count().write.mode("errorifexists").parquet(f"{out}/per_class")
+    return stored
+
+
+def self_train(spark: SparkSession, root: str) -> DataFrame:
+    """Whole self-training run; held-out labelled rows with the final model's predictions."""
+    run = runs.self_training(spark, root)
+    stored = spark.read.parquet(run.pseudo_labels_path)
+    held = curate.train_test_split(stored, key="id").where(F.col("split") == "test")
+    held_scored = runs.score(spark, run.final, held.select("id", "text", F.col("target").alias("truth")))
+    _write_reports(held_scored.select("truth", "predicted"), _report_dir(run.final.folder, "pseudo_holdout"), LABELS)
+    preds = _gold_predictions(spark, root, run.final)
+    _write_reports(
+        preds.where(F.col("split") == "test").select(F.col("target").alias("truth"), "predicted"),
+        _report_dir(run.final.folder, "gold_holdout"), LABELS,
+    )
+    train_texts = curate.train_test_split(stored, key="id").where(F.col("split") == "train").select("text")
+    profile.word_frequencies(train_texts).write.mode("errorifexists").parquet(
+        _report_dir(run.final.folder, "word_frequencies")
+    )
+    return preds.where(F.col("split") == "test").select("gold_id", "target", "predicted")
+
+
+def holdout_gold_eval(spark: SparkSession, root: str) -> DataFrame:
+    run = runs.self_training(spark, root)
+    preds = _gold_predictions(spark, root, run.final).where(F.col("split") == "test")
+    return metrics.classification_report(preds.select(F.col("target").alias("truth"), "predicted"))
+
+
+NEW_ARTICLES_FROM = "2024-09-01 00:00:00"
+
+
+def score_new_articles(spark: SparkSession, root: str) -> DataFrame:
+    """Articles fetched after training, scored by the reloaded final model and appended once to a table."""
+    t = _t(spark, root)
+    run = runs.self_training(spark, root)
+    fresh = C.articles(t).where(F.col("fetched_at") >= F.lit(NEW_ARTICLES_FROM).cast("timestamp"))
+    scored = runs.score(spark, run.final, _scoring_texts(t, fresh)).select("id", "predicted", "probability")
+    table = f"{run.final.folder}/predictions"
+    from newsprism.sources.sinks import append_new
+
+    append_new(spark, scored, table, key="id")
+    return spark.read.parquet(table).join(scored.select("id"), "id", "left_semi")
+
+
+def feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    """Vocabulary terms of the final model ranked by summed per-class importance."""
+    from pyspark.sql import Window
+
+    from newsprism.operators.classify import feature_importance as importances
+
+    run = runs.self_training(spark, root)
+    vocab, model = runs.load_classifier(spark, run.final)
+    imp = importances(model, vocab)
+    w = Window.partitionBy(F.lit(1)).orderBy(F.desc("importance"), F.asc("term"))
+    return imp.select("term", "importance", F.row_number().over(w).cast("int").alias("rank"))
+
+
+# ---------------------------------------------------------------- embedding jobs
+
+
+def embed_corpus_job(spark: SparkSession, root: str) -> DataFrame:
+    """Prepare, budget, report and store every article with its vector from the cached service output."""
+    from newsprism.plans.jobs import embed_corpus
+
+    return embed_corpus(spark, _t(spark, root), fresh_dir(spark, "embedded"))
+
+
+def incremental_embedding(spark: SparkSession, root: str) -> DataFrame:
+    from newsprism.plans.jobs import pending_embeddings
+
+    return pending_embeddings(_t(spark, root))
+
+
+# ---------------------------------------------------------------- clustering jobs
+
+
+def kmeans_clustering_job(spark: SparkSession, root: str) -> DataFrame:
+    from newsprism.plans.jobs import clustering_job
+
+    return clustering_job(spark, root, in_plane=False)
+
+
+def pca_kmeans_job(spark: SparkSession, root: str) -> DataFrame:
+    from newsprism.plans.jobs import clustering_job
+
+    return clustering_job(spark, root, in_plane=True)
+
+
+def cluster_naming_job(spark: SparkSession, root: str) -> DataFrame:
+    from newsprism.plans.jobs import name_clusters_with
+
+    prompts = cluster_prompts(spark, root)
+    return name_clusters_with(prompts, name_clusters(spark, root))
