@@ -38,8 +38,8 @@ def flag_smallest(df: DataFrame, hash_col: str, tie_col: str, k: int, out_col: s
         return keyed.withColumn(out_col, F.lit(True)).drop("_bucket")
     ranked = (
         keyed.where(F.col("_bucket") == boundary)
-        .select(tie_col, hash_col)
-        .withColumn("_rn", F.row_number().over(Window.partitionBy(F.lit(boundary)).orderBy(hash_col, tie_col)))
+        .select("_bucket", tie_col, hash_col)
+        .withColumn("_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(hash_col, tie_col)))
         .where(F.col("_rn") <= need)
         .select(F.col(tie_col).alias("_tie"), F.lit(True).alias("_in_boundary"))
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsprism.functions.hashing import flag_smallest, seeded_md5
@@ -151,6 +151,5 @@ def map_labels(gold: DataFrame, themes: DataFrame) -> DataFrame:
 def class_counts(gold: DataFrame, labels: tuple[str, ...] = LABELS) -> DataFrame:
     """Valid labelled rows per category and each category's share."""
     counts = valid_gold(gold, labels).groupBy("target").agg(F.count("*").alias("rows"))
-    # The grouped result has one row per category, so this window is tiny.
-    total = F.sum("rows").over(Window.partitionBy(F.lit(1)))
-    return counts.withColumn("share", F.col("rows") / total)
+    total = counts.agg(F.sum("rows")).first()[0] or 0
+    return counts.withColumn("share", F.col("rows") / F.lit(total))

@@ -535,15 +535,13 @@ def score_new_articles(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     """Vocabulary terms of the final model ranked by summed per-class importance."""
-    from pyspark.sql import Window
-
     from newsprism.operators.classify import feature_importance as importances
+    from newsprism.operators.windows import global_position
 
     run = runs.self_training(spark, root)
     vocab, model = runs.load_classifier(spark, run.final)
-    imp = importances(model, vocab)
-    w = Window.partitionBy(F.lit(1)).orderBy(F.desc("importance"), F.asc("term"))
-    return imp.select("term", "importance", F.row_number().over(w).cast("int").alias("rank"))
+    ranked = global_position(importances(model, vocab), [F.col("importance").desc(), F.col("term").asc()], "rank")
+    return ranked.select("term", "importance", "per_class", F.col("rank").cast("int"))
 
 
 # ---------------------------------------------------------------- embedding jobs

@@ -12,10 +12,8 @@ times still costs one row of shuffle per task.
 from __future__ import annotations
 
 import logging
-import uuid as _uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql.utils import AnalysisException
 from pyspark.sql import functions as F
 
 from newsprism.operators.windows import prefix_scan
@@ -226,14 +224,9 @@ def _batch_latest(posts: DataFrame) -> DataFrame:
 
 def read_articles(spark: SparkSession, table: str) -> DataFrame:
     """The latest committed version of an articles table (empty if nothing was committed)."""
-    try:
-        log = spark.read.parquet(f"{table}/_log")
-    except AnalysisException:
-        return spark.createDataFrame([], ARTICLE_SCHEMA)
-    latest = log.orderBy(F.desc("version")).first()
-    if latest is None:
-        return spark.createDataFrame([], ARTICLE_SCHEMA)
-    return spark.read.schema(ARTICLE_SCHEMA).parquet(latest["folder"])
+    from newsprism.sources.sinks import latest_version
+
+    return latest_version(spark, table, ARTICLE_SCHEMA)
 
 
 def merge_articles(stored: DataFrame, batch_posts: DataFrame) -> DataFrame:
@@ -256,18 +249,11 @@ def merge_articles(stored: DataFrame, batch_posts: DataFrame) -> DataFrame:
 def upsert_articles(spark: SparkSession, table: str, batch_posts: DataFrame) -> DataFrame:
     """Merge a batch of received posts into the articles table at ``table`` and commit a new version.
 
-    Versions are written side by side and committed by appending one row to
-    the table's ``_log``; readers take the latest committed version, so a
-    crash before the commit leaves the previous version in force.
+    Readers take the latest committed version, so a crash before the commit
+    leaves the previous version in force, and replaying a batch commits an
+    identical version.
     """
-    try:
-        log = spark.read.parquet(f"{table}/_log")
-        version = (log.agg(F.max("version")).first()[0] or 0) + 1
-    except AnalysisException:
-        version = 1
-    folder = f"{table}/v{version:09d}-{_uuid.uuid4().hex[:8]}"
-    merge_articles(read_articles(spark, table), batch_posts).write.mode("errorifexists").parquet(folder)
-    spark.createDataFrame(
-        [(version, folder)], "version BIGINT, folder STRING"
-    ).withColumn("committed_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{table}/_log")
+    from newsprism.sources.sinks import commit_version
+
+    folder = commit_version(spark, table, merge_articles(read_articles(spark, table), batch_posts))
     return spark.read.schema(ARTICLE_SCHEMA).parquet(folder)
