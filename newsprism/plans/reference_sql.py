@@ -38,13 +38,15 @@ SELECT id, title, content, date, modified, author, fetched_at FROM corpus
 ARTICLE_VERSION_HISTORY = """
 WITH v AS (
   SELECT id, modified, min(fetched_at) AS first_fetched, max(fetched_at) AS last_fetched,
-         count(DISTINCT fetch_id) AS fetches,
-         arg_min(title.rendered, (fetched_at, fetch_id)) AS title,
-         arg_min(acf.corpo, (fetched_at, fetch_id)) AS content
+         count(DISTINCT fetch_id) AS fetches
   FROM feed_posts GROUP BY id, modified
+), firsts AS (
+  SELECT id, modified, title.rendered AS title, acf.corpo AS content FROM (
+    SELECT *, row_number() OVER (PARTITION BY id, modified ORDER BY fetched_at, fetch_id) AS rn FROM feed_posts
+  ) WHERE rn = 1
 ), newest AS (SELECT id, max(modified) AS m FROM feed_posts GROUP BY id)
 SELECT v.id, v.modified, first_fetched, last_fetched, fetches, title, content, v.modified = newest.m AS is_current
-FROM v JOIN newest USING (id)
+FROM v JOIN firsts USING (id, modified) JOIN newest USING (id)
 """
 
 STALE_FETCHES = """
@@ -142,7 +144,11 @@ WHERE EXISTS (SELECT 1 FROM corpus c WHERE g.content IS NOT DISTINCT FROM c.cont
 ALIGN_GOLD = f"""
 WITH {CORPUS},
 c AS (SELECT content, min(id) AS id FROM corpus GROUP BY content),
-g AS (SELECT content, arg_min(gold_id, gold_id) AS gold_id, arg_min(target, gold_id) AS target FROM gold_labels GROUP BY content)
+g AS (
+  SELECT content, gold_id, target FROM (
+    SELECT *, row_number() OVER (PARTITION BY content ORDER BY gold_id) AS rn FROM gold_labels
+  ) WHERE rn = 1
+)
 SELECT c.id, g.gold_id, g.target FROM c JOIN g ON c.content IS NOT DISTINCT FROM g.content
 """
 
@@ -158,7 +164,11 @@ FROM m
 
 DEDUP_FIRST = f"""
 WITH {CORPUS}
-SELECT min(id) AS id, arg_min(title, id) AS title, content, count(*) AS copies FROM corpus GROUP BY content
+SELECT id, title, content, copies FROM (
+  SELECT id, title, content, row_number() OVER (PARTITION BY content ORDER BY id) AS rn,
+         count(*) OVER (PARTITION BY content) AS copies
+  FROM corpus
+) WHERE rn = 1
 """
 
 SORT_BY_CONTENT = f"""
