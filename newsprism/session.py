@@ -9,9 +9,13 @@ workers.
 from __future__ import annotations
 
 import os
+import shutil
+import tempfile
 
 from pyspark.sql import SparkSession
 
+_SHIPPED: set[str] = set()
+
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -36,3 +40,19 @@ def build_session(master: str | None = None, app_name: str = "newsprism", conf:
 def package_root() -> str:
     """Folder holding the ``newsprism`` package, for ``addPyFile`` on a cluster."""
     return os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``newsprism`` importable by the session's Python workers (once per application).
+
+    The package is zipped on the driver and added with ``addPyFile``, which
+    copies it to every executor; this is what ``--py-files`` would do.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    folder = tempfile.mkdtemp(prefix="newsprism-pkg-")
+    base = os.path.join(folder, "newsprism")
+    archive = shutil.make_archive(base, "zip", package_root(), "newsprism")
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

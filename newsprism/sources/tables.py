@@ -47,6 +47,9 @@ class Tables:
     """Lazy accessor for the tables of one input folder."""
 
     def __init__(self, spark: SparkSession, root: str):
+        from newsprism.session import ship_package
+
+        ship_package(spark)
         self.spark = spark
         self.root = root
 
