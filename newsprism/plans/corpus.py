@@ -20,9 +20,12 @@ from newsprism.sources import feed, vectors
 from newsprism.sources.tables import Tables
 
 
-def articles(t: Tables) -> DataFrame:
-    """Current version of every post: id, title, content, date, modified, author, fetched_at."""
-    return feed.corpus(t.feed_posts)
+TEXT = ("title", "content")
+
+
+def articles(t: Tables, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Current version of every post: id and ``columns`` (default all corpus columns)."""
+    return feed.corpus(t.feed_posts, columns)
 
 
 def with_combined(df: DataFrame) -> DataFrame:
@@ -31,7 +34,7 @@ def with_combined(df: DataFrame) -> DataFrame:
 
 def combined(t: Tables) -> DataFrame:
     """Articles with the combined 'Título: ...; Conteúdo: ...' text (null when a part is null)."""
-    return with_combined(articles(t))
+    return with_combined(articles(t, TEXT))
 
 
 def stripped_combined(df: DataFrame) -> DataFrame:
@@ -41,7 +44,7 @@ def stripped_combined(df: DataFrame) -> DataFrame:
 
 def token_counts(t: Tables, source: DataFrame | None = None) -> DataFrame:
     """(id, n_tokens, ...) of the HTML-stripped combined text; rows without title or body are skipped."""
-    df = stripped_combined(source if source is not None else articles(t))
+    df = stripped_combined(source if source is not None else articles(t, TEXT))
     return df.withColumn("n_tokens", count_tokens("combined"))
 
 
@@ -56,7 +59,7 @@ def tokens(df: DataFrame, text_col: str = "combined") -> DataFrame:
 
 def content_tokens(t: Tables, source: DataFrame | None = None, id_col: str = "id") -> DataFrame:
     """(id, tokens) of the combined texts, stop words still in."""
-    base = with_combined(source if source is not None else articles(t))
+    base = with_combined(source if source is not None else articles(t, TEXT))
     return tokens(base).select(id_col, "tokens")
 
 
@@ -82,13 +85,13 @@ def gold_texts(t: Tables) -> DataFrame:
 
 def current_vectors(t: Tables, source: DataFrame | None = None) -> DataFrame:
     """Articles with the vector of their current version (``vector`` array<double>)."""
-    base = source if source is not None else articles(t)
+    base = source if source is not None else articles(t, ("modified",))
     return vectors.current_vectors(base, t.post_vectors)
 
 
 def clustering_input(t: Tables) -> DataFrame:
     """Articles whose title is in no labelled row, with a current vector: (id, vector)."""
-    pool = curate.exclude_labelled(articles(t), t.gold_labels, key="title")
+    pool = curate.exclude_labelled(articles(t, ("title", "modified")), t.gold_labels, key="title")
     return current_vectors(t, pool).select("id", "vector")
 
 
@@ -101,7 +104,7 @@ def standardized(t: Tables):
 
 def gold_vectors(t: Tables) -> DataFrame:
     """align_gold rows with the current vector of their article: (id, gold_id, target, vector)."""
-    corpus = articles(t)
+    corpus = articles(t, ("content", "modified"))
     pairs = curate.align_gold(corpus, t.gold_labels)
     vecs = current_vectors(t, corpus).select("id", "vector")
     return pairs.join(vecs, "id")

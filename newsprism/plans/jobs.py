@@ -31,7 +31,8 @@ LABELS = list(curate.LABELS)
 
 def _budgeted(t: Tables) -> DataFrame:
     """Articles with title and body, HTML-stripped combined text and token count, within the budget."""
-    return C.within_token_budget(t).select("id", "title", "content", "modified", "combined", "n_tokens")
+    versions = C.articles(t, ("title", "content", "modified"))
+    return C.within_token_budget(t, versions).select("id", "title", "content", "modified", "combined", "n_tokens")
 
 
 def embed_corpus(spark: SparkSession, t: Tables, out: str) -> DataFrame:
@@ -40,7 +41,8 @@ def embed_corpus(spark: SparkSession, t: Tables, out: str) -> DataFrame:
     The vectors come from the service's stored output (the ``ev-3`` row of
     the same post version); a missing vector is null with error 'missing'.
     """
-    counted = C.token_counts(t).select("id", "title", "content", "modified", "combined", "n_tokens")
+    versions = C.articles(t, ("title", "content", "modified"))
+    counted = C.token_counts(t, versions).select("id", "title", "content", "modified", "combined", "n_tokens")
     counted.write.mode("errorifexists").parquet(f"{out}/prepared")
     prepared = spark.read.parquet(f"{out}/prepared")
     profile.over_budget_count(prepared).write.mode("errorifexists").parquet(f"{out}/reports/over_budget")
@@ -122,7 +124,7 @@ def clustering_job(spark: SparkSession, root: str, in_plane: bool) -> DataFrame:
     """Standardise, (project,) cluster, score, export and evaluate on the labelled set."""
     t = Tables(spark, root)
     out = fresh_dir(spark, "clustering-job")
-    pool = curate.exclude_labelled(C.articles(t), t.gold_labels, key="title")
+    pool = curate.exclude_labelled(C.articles(t, ("title", "modified")), t.gold_labels, key="title")
     parsed = vectors.parse_vectors(t.post_vectors.where(F.col("model") == vectors.CURRENT_MODEL))
     parsed.agg(
         F.count_if(F.col("embedding").isNull()).alias("null_vectors"),
@@ -152,7 +154,7 @@ def clustering_job(spark: SparkSession, root: str, in_plane: bool) -> DataFrame:
         table = table.join(coords.select("id", "pc1", "pc2"), "id")
         cluster.plane_centres(coords.join(assignment, "id")).write.mode("errorifexists").parquet(f"{out}/centres")
     table.write.mode("errorifexists").parquet(f"{out}/clustered")
-    pairs = curate.align_gold(C.articles(t), t.gold_labels)
+    pairs = curate.align_gold(C.articles(t, ("content",)), t.gold_labels)
     names = cluster.majority_label(assignment, pairs, curate.LABELS).select("cluster", F.col("theme").alias("predicted"))
     gold_rows = C.gold_vectors(t).where(F.col("target").isin(LABELS)).select("id", "target", "vector")
     assigned = runs.assign_with_saved(spark, run, gold_rows)

@@ -76,7 +76,7 @@ def article_version_history(spark: SparkSession, root: str) -> DataFrame:
 
 def news_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Articles written as a headed CSV folder and read back with a declared schema."""
-    arts = C.articles(_t(spark, root)).select("id", "title", "content", F.lit("").alias("target"))
+    arts = C.articles(_t(spark, root), C.TEXT).select("id", "title", "content", F.lit("").alias("target"))
     path = fresh_dir(spark, "news-csv")
     csv_io.write_news_csv(arts, path, mode="overwrite")
     return csv_io.read_news_csv(spark, path)
@@ -121,36 +121,36 @@ def train_test_split(spark: SparkSession, root: str) -> DataFrame:
 
 def exclude_labelled_content(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return curate.exclude_labelled(C.articles(t), t.gold_labels, "content").select("id", "title", "content")
+    return curate.exclude_labelled(C.articles(t, C.TEXT), t.gold_labels, "content").select("id", "title", "content")
 
 
 def exclude_labelled_title(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return curate.exclude_labelled(C.articles(t), t.gold_labels, "title").select("id", "title", "content")
+    return curate.exclude_labelled(C.articles(t, C.TEXT), t.gold_labels, "title").select("id", "title", "content")
 
 
 def keep_labelled(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return curate.keep_labelled(C.articles(t), t.gold_labels)
+    return curate.keep_labelled(C.articles(t, ("content",)), t.gold_labels)
 
 
 def align_gold(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return curate.align_gold(C.articles(t), t.gold_labels)
+    return curate.align_gold(C.articles(t, ("content",)), t.gold_labels)
 
 
 def alignment_check(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return curate.alignment_check(C.articles(t), t.gold_labels)
+    return curate.alignment_check(C.articles(t, ("content",)), t.gold_labels)
 
 
 def dedup_first(spark: SparkSession, root: str) -> DataFrame:
-    arts = C.articles(_t(spark, root)).select("id", "title", "content")
+    arts = C.articles(_t(spark, root), C.TEXT).select("id", "title", "content")
     return curate.dedup_first(arts, keep=["id", "title"]).select("id", "title", "content", "copies")
 
 
 def sort_by_content(spark: SparkSession, root: str) -> DataFrame:
-    return curate.sort_by_content(C.articles(_t(spark, root)))
+    return curate.sort_by_content(C.articles(_t(spark, root), ("content",)))
 
 
 # ---------------------------------------------------------------- text
@@ -161,11 +161,11 @@ def combine_columns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def strip_html(spark: SparkSession, root: str) -> DataFrame:
-    return C.articles(_t(spark, root)).select("id", tx.strip_html("content").alias("text"))
+    return C.articles(_t(spark, root), ("content",)).select("id", tx.strip_html("content").alias("text"))
 
 
 def fold_accents(spark: SparkSession, root: str) -> DataFrame:
-    return C.articles(_t(spark, root)).select("id", tx.fold_accents("title").alias("folded"))
+    return C.articles(_t(spark, root), ("title",)).select("id", tx.fold_accents("title").alias("folded"))
 
 
 def display_text(spark: SparkSession, root: str) -> DataFrame:
@@ -228,7 +228,7 @@ def token_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
 def unlabelled_embedding_cost(spark: SparkSession, root: str) -> DataFrame:
     """Tokens and cost of embedding the distinct articles nobody has labelled."""
     t = _t(spark, root)
-    pool = curate.exclude_labelled(C.articles(t), t.gold_labels, "content")
+    pool = curate.exclude_labelled(C.articles(t, C.TEXT), t.gold_labels, "content")
     pool = curate.dedup_first(pool.select("id", "title", "content"), keep=["id", "title"])
     kept = C.within_token_budget(t, pool)
     stats = profile.token_stats(kept)
@@ -244,7 +244,7 @@ def word_frequencies(spark: SparkSession, root: str) -> DataFrame:
 
 def vocabulary_size_approx(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    texts = C.preprocessed(t).join(C.articles(t).select("id", "date"), "id")
+    texts = C.preprocessed(t).join(C.articles(t, ("date",)), "id")
     return profile.vocabulary_size_by_year(texts, session_tz=spark.conf.get("spark.sql.session.timeZone"))
 
 
@@ -354,7 +354,7 @@ def cluster_prompts(spark: SparkSession, root: str) -> DataFrame:
 
 def name_clusters(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    pairs = curate.align_gold(C.articles(t), t.gold_labels)
+    pairs = curate.align_gold(C.articles(t, ("content",)), t.gold_labels)
     return cluster.majority_label(kmeans_fit(spark, root), pairs, curate.LABELS)
 
 
@@ -411,7 +411,7 @@ def nearest_centroid_predict(spark: SparkSession, root: str) -> DataFrame:
 
 def _evaluated(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    pairs = curate.align_gold(C.articles(t), t.gold_labels).where(F.col("target").isin(LABELS))
+    pairs = curate.align_gold(C.articles(t, ("content",)), t.gold_labels).where(F.col("target").isin(LABELS))
     preds = nearest_centroid_predict(spark, root)
     return pairs.join(preds, "id").select("id", "gold_id", F.col("target").alias("truth"), "predicted")
 
@@ -477,7 +477,7 @@ def _scoring_texts(t: Tables, articles: DataFrame) -> DataFrame:
 def predict_proba(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     run = runs.seed_classifier(spark, root)
-    scored = runs.score(spark, run, _scoring_texts(t, C.articles(t)))
+    scored = runs.score(spark, run, _scoring_texts(t, C.articles(t, C.TEXT)))
     return scored.select("id", "probs", "predicted", "probability")
 
 
@@ -524,7 +524,7 @@ def score_new_articles(spark: SparkSession, root: str) -> DataFrame:
     """Articles fetched after training, scored by the reloaded final model and appended once to a table."""
     t = _t(spark, root)
     run = runs.self_training(spark, root)
-    fresh = C.articles(t).where(F.col("fetched_at") >= F.lit(NEW_ARTICLES_FROM).cast("timestamp"))
+    fresh = C.articles(t, ("title", "content", "fetched_at")).where(F.col("fetched_at") >= F.lit(NEW_ARTICLES_FROM).cast("timestamp"))
     scored = runs.score(spark, run.final, _scoring_texts(t, fresh)).select("id", "predicted", "probability")
     table = f"{run.final.folder}/predictions"
     from newsprism.sources.sinks import append_new

@@ -102,7 +102,7 @@ def seed_classifier(spark: SparkSession, root: str) -> ClassifierRun:
     texts = C.gold_texts(t)
     split = curate.train_test_split(curate.valid_gold(t.gold_labels)).select("gold_id", "split")
     train = texts.join(split, "gold_id").where(F.col("split") == "train").persist()
-    labels = sorted(r[0] for r in train.select("target").distinct().collect())
+    labels = list(curate.LABELS)
     vocab = classify.fit_tfidf(train)
     feats = classify.featurize(vocab, train)
     model = classify.fit_one_vs_rest(feats, labels, classify.SEED_MODEL)
@@ -139,7 +139,7 @@ PSEUDO_LABEL_THRESHOLD = 0.8
 
 def unlabelled_pool(t: Tables) -> DataFrame:
     """Articles whose body is not labelled, one per distinct body (lowest id), with a combined text."""
-    pool = curate.exclude_labelled(C.articles(t), t.gold_labels, key="content")
+    pool = curate.exclude_labelled(C.articles(t, C.TEXT), t.gold_labels, key="content")
     pool = curate.dedup_first(pool.select("id", "title", "content"), keep=["id", "title"])
     return C.with_combined(pool).where(F.col("combined").isNotNull()).select("id", "title", "content", "combined")
 
@@ -167,7 +167,7 @@ def self_training(spark: SparkSession, root: str) -> SelfTrainingRun:
     stored = spark.read.parquet(labels_path)
     split = curate.train_test_split(stored, key="id").where(F.col("split") == "train")
     train = split.select("id", "target", "text").persist()
-    labels = sorted(r[0] for r in train.select("target").distinct().collect())
+    labels = list(curate.LABELS)
     vocab = classify.fit_tfidf(train)
     model = classify.fit_one_vs_rest(classify.featurize(vocab, train), labels, classify.FINAL_MODEL)
     vocab.write().save(f"{folder}/vocabulary")

@@ -39,11 +39,27 @@ def current_articles(feed_posts: DataFrame) -> DataFrame:
     return flatten_title_content(latest).drop("acf")
 
 
-def corpus(feed_posts: DataFrame) -> DataFrame:
-    """The article corpus (id, title, content, date, modified, author, fetched_at)."""
-    return current_articles(feed_posts).select(
-        "id", "title", "content", "date", "modified", "author", "fetched_at"
-    )
+CORPUS_COLUMNS = ("title", "content", "date", "modified", "author", "fetched_at")
+_SOURCE_OF = {"title": "title", "content": "acf"}
+
+
+def corpus(feed_posts: DataFrame, columns: tuple[str, ...] | list[str] | None = None) -> DataFrame:
+    """The article corpus: id plus ``columns`` (default: title, content, date, modified, author, fetched_at).
+
+    Only the requested columns travel through the aggregation, so the scan
+    reads and the shuffle moves nothing else.
+    """
+    cols = list(columns or CORPUS_COLUMNS)
+    unknown = set(cols) - set(CORPUS_COLUMNS)
+    if unknown:
+        raise ValueError(f"unknown corpus columns: {sorted(unknown)}")
+    sources = list(dict.fromkeys(_SOURCE_OF.get(c, c) for c in cols))
+    latest = _latest_by(feed_posts, "id", VERSION_ORDER, sources)
+    if "title" in cols:
+        latest = latest.withColumn("title", F.col("title.rendered"))
+    if "content" in cols:
+        latest = latest.withColumn("content", F.col("acf.corpo"))
+    return latest.select("id", *cols)
 
 
 def flatten_posts(feed_posts: DataFrame) -> DataFrame:
