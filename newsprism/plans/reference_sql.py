@@ -196,3 +196,124 @@ GOLD_REPORT_SUPPORT = f"""
 WITH {VALID_GOLD}
 SELECT target, count(*) AS support FROM valid_gold GROUP BY target
 """
+
+# A bracketed, comma-separated list of decimal or exponent numbers.
+_NUM = "[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?"
+_LIST = f"\\s*\\[\\s*({_NUM}(\\s*,\\s*{_NUM})*)?\\s*\\]\\s*"
+_PARSED = f"CASE WHEN regexp_full_match(embedding, '{_LIST}') THEN CAST(trim(embedding) AS DOUBLE[]) END"
+
+PARSE_VECTORS = f"""
+SELECT vector_id, post_id, model, {_PARSED} AS vector, CAST(len({_PARSED}) AS INTEGER) AS dims FROM post_vectors
+"""
+
+VECTOR_QUALITY_REPORT = f"""
+WITH p AS (
+  SELECT model, post_id, embedding, {_PARSED} AS v,
+         CASE model WHEN 'ev-3' THEN 64 WHEN 'ev-2' THEN 32 END AS width
+  FROM post_vectors
+), f AS (
+  SELECT *, embedding IS NULL AS failed, embedding IS NOT NULL AND v IS NULL AS malformed,
+         v IS NOT NULL AND (width IS NULL OR len(v) <> width) AS wrong FROM p
+)
+SELECT model, count(*) AS rows, count_if(failed) AS failed, count_if(malformed) AS malformed,
+       count_if(wrong) AS wrong_width, count_if(NOT failed AND NOT malformed AND NOT wrong) AS usable,
+       count(DISTINCT post_id) FILTER (WHERE NOT failed AND NOT malformed AND NOT wrong) AS posts
+FROM f GROUP BY model
+"""
+
+CURRENT_VECTORS = f"""
+pv AS (SELECT post_id, modified, embedded_at, vector_id, {_PARSED} AS v FROM post_vectors WHERE model = 'ev-3'),
+cur AS (
+  SELECT post_id, modified, arg_max(v, (embedded_at, vector_id)) AS v FROM pv WHERE len(v) = 64
+  GROUP BY post_id, modified
+),
+vecs AS (SELECT c.id, cur.v FROM corpus c JOIN cur ON cur.post_id = c.id AND cur.modified = c.modified)"""
+
+L2_NORMALIZE = f"""
+WITH {CORPUS}, {CURRENT_VECTORS}, n AS (SELECT id, v, sqrt(list_sum(list_transform(v, lambda x: x * x))) AS norm FROM vecs)
+SELECT id, list_transform(v, lambda x: CASE WHEN norm > 0 THEN x / norm ELSE 0.0 END) AS vector FROM n
+"""
+
+STANDARDIZE = f"""
+WITH {CORPUS}, {CURRENT_VECTORS},
+inp AS (
+  SELECT vecs.id, vecs.v FROM vecs JOIN corpus c USING (id)
+  WHERE NOT EXISTS (SELECT 1 FROM gold_labels g WHERE g.title IS NOT DISTINCT FROM c.title)
+),
+e AS (SELECT id, generate_subscripts(v, 1) AS d, unnest(v) AS x FROM inp),
+st AS (SELECT d, avg(x) AS m, stddev_pop(x) AS s FROM e GROUP BY d)
+SELECT id, list(CASE WHEN st.s = 0 THEN 0.0 ELSE (e.x - st.m) / st.s END ORDER BY e.d) AS z
+FROM e JOIN st USING (d) GROUP BY id
+"""
+
+_EVALUATED = f"""
+{CORPUS}, {CURRENT_VECTORS},
+c1 AS (SELECT content, min(id) AS id FROM corpus GROUP BY content),
+g1 AS (
+  SELECT content, gold_id, target FROM (
+    SELECT *, row_number() OVER (PARTITION BY content ORDER BY gold_id) AS rn FROM gold_labels
+  ) WHERE rn = 1
+),
+aligned AS (SELECT c1.id, g1.gold_id, g1.target FROM c1 JOIN g1 ON c1.content IS NOT DISTINCT FROM g1.content),
+gv AS (
+  SELECT a.id, a.target, vecs.v FROM aligned a JOIN vecs USING (id)
+  WHERE a.target IN ('Ciências', 'Eventos', 'Informes', 'Vagas')
+),
+ce AS (
+  SELECT target, d, avg(x) AS m FROM (SELECT target, generate_subscripts(v, 1) AS d, unnest(v) AS x FROM gv)
+  GROUP BY target, d
+),
+cen AS (SELECT target, list(m ORDER BY d) AS c FROM ce GROUP BY target),
+dist AS (
+  SELECT vecs.id, cen.target, sqrt(list_sum(list_transform(list_zip(vecs.v, cen.c), lambda p: (p[1] - p[2]) * (p[1] - p[2])))) AS dd
+  FROM vecs CROSS JOIN cen
+),
+pred AS (SELECT id, arg_min(target, (dd, target)) AS predicted, min(dd) AS distance FROM dist GROUP BY id),
+ev AS (
+  SELECT a.id, a.gold_id, a.target AS truth, p.predicted FROM aligned a JOIN pred p USING (id)
+  WHERE a.target IN ('Ciências', 'Eventos', 'Informes', 'Vagas')
+)"""
+
+NEAREST_CENTROID_PREDICT = f"""
+WITH {_EVALUATED}
+SELECT id, predicted, distance FROM pred
+"""
+
+CONFUSION_MATRIX = f"""
+WITH {_EVALUATED},
+labels(l) AS (VALUES ('Ciências'), ('Eventos'), ('Informes'), ('Vagas'))
+SELECT t.l AS truth, p.l AS predicted,
+       (SELECT count(*) FROM ev WHERE ev.truth = t.l AND ev.predicted = p.l) AS rows
+FROM labels t CROSS JOIN labels p
+"""
+
+ACCURACY = f"""
+WITH {_EVALUATED}, {VALID_GOLD},
+h AS (SELECT gold_id, row_number() OVER (ORDER BY md5('42:' || CAST(gold_id AS VARCHAR)), gold_id) AS r FROM valid_gold),
+split AS (SELECT gold_id, CASE WHEN r <= ceil(0.1 * (SELECT count(*) FROM valid_gold)) THEN 'test' ELSE 'train' END AS split FROM h)
+SELECT split, count(*) AS rows, count_if(truth = predicted) AS correct, count_if(truth = predicted) / count(*) AS accuracy
+FROM ev JOIN split USING (gold_id) GROUP BY split
+"""
+
+CLASSIFICATION_REPORT = f"""
+WITH {_EVALUATED},
+labels AS (SELECT truth AS label FROM ev UNION SELECT predicted FROM ev WHERE predicted IS NOT NULL),
+per AS (
+  SELECT label,
+         count_if(ev.truth = label AND ev.predicted = label) AS tp,
+         count_if(ev.predicted = label) AS pn,
+         count_if(ev.truth = label) AS support
+  FROM labels CROSS JOIN ev GROUP BY label
+),
+m AS (
+  SELECT label, CASE WHEN pn = 0 THEN 0.0 ELSE tp / pn END AS precision,
+         CASE WHEN support = 0 THEN 0.0 ELSE tp / support END AS recall, support, tp FROM per
+),
+f AS (SELECT *, CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1 FROM m),
+tot AS (SELECT sum(support) AS n, sum(tp) AS tp FROM f)
+SELECT label, precision, recall, f1, support FROM f
+UNION ALL SELECT 'accuracy', tp / n, tp / n, tp / n, n FROM tot
+UNION ALL SELECT 'macro avg', avg(precision), avg(recall), avg(f1), sum(support) FROM f
+UNION ALL SELECT 'weighted avg', sum(precision * support) / sum(support), sum(recall * support) / sum(support),
+                 sum(f1 * support) / sum(support), sum(support) FROM f
+"""
