@@ -20,6 +20,7 @@ from newsprism.operators.windows import global_position
 # The four categories of the labelled set, as typed.
 LABELS = ("Ciências", "Eventos", "Informes", "Vagas")
 SPLIT_SEED = 42
+MAX_BROADCAST_THEMES = 100_000
 TEST_FRACTION = 0.1
 
 
@@ -145,7 +146,9 @@ def encode_labels(gold: DataFrame, labels: tuple[str, ...] = LABELS) -> tuple[Da
 def map_labels(gold: DataFrame, themes: DataFrame) -> DataFrame:
     """Theme code of each labelled row's target (exact match), null for anything else."""
     codes = themes.select(F.col("theme").alias("_theme"), F.col("code"))
-    return gold.join(F.broadcast(codes), gold["target"] == codes["_theme"], "left").select("gold_id", "target", "code")
+    if codes.count() <= MAX_BROADCAST_THEMES:
+        codes = F.broadcast(codes)
+    return gold.join(codes, gold["target"] == codes["_theme"], "left").select("gold_id", "target", "code")
 
 
 def class_counts(gold: DataFrame, labels: tuple[str, ...] = LABELS) -> DataFrame:

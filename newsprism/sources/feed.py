@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsprism.operators.windows import prefix_scan
@@ -162,21 +162,26 @@ def crawl_page_audit(feed_pages: DataFrame, feed_posts: DataFrame) -> DataFrame:
 
 
 def crawl_resume_point(crawl_runs: DataFrame, feed_pages: DataFrame) -> DataFrame:
-    """For each stopped crawl: the first page a restart must fetch, and the run that resumed there."""
+    """For each stopped crawl: the first page a restart must fetch, and the run that resumed there.
+
+    The resume page is the smallest positive page number without a good
+    response: 1 when page 1 failed, else the least g + 1 over good pages g
+    whose successor is not good.  That is an anti-join and a minimum, so a
+    crawl with millions of pages is never sorted in one task.
+    """
     stopped = crawl_runs.where(F.col("status") == "stopped").select("crawl_id", "started_at")
-    good = feed_pages.where(F.col("status") == 200).select("crawl_id", "page_no").distinct()
-    # Pages 1..p are all good exactly when the good pages numbered <= p count p.
-    w = Window.partitionBy("crawl_id").orderBy("page_no")
-    runs = (
-        good.where(F.col("page_no") >= 1)
-        .withColumn("_rank", F.row_number().over(w))
-        .where(F.col("_rank") == F.col("page_no"))
-        .groupBy("crawl_id")
-        .agg(F.max("page_no").alias("_done"))
-    )
+    good = feed_pages.where((F.col("status") == 200) & (F.col("page_no") >= 1)).select("crawl_id", "page_no").distinct()
+    after = good.select("crawl_id", (F.col("page_no") + 1).alias("page_no"))
+    gaps = after.join(good, ["crawl_id", "page_no"], "left_anti")
+    first_gap = gaps.groupBy("crawl_id").agg(F.min("page_no").alias("_gap"))
+    has_first = good.where(F.col("page_no") == 1).select("crawl_id", F.lit(True).alias("_has_first"))
     resume = (
-        stopped.join(runs, "crawl_id", "left")
-        .withColumn("resume_page", (F.coalesce(F.col("_done"), F.lit(0)) + 1).cast("int"))
+        stopped.join(has_first, "crawl_id", "left")
+        .join(first_gap, "crawl_id", "left")
+        .withColumn(
+            "resume_page",
+            F.when(F.col("_has_first").isNull(), F.lit(1)).otherwise(F.col("_gap")).cast("int"),
+        )
     )
     later = crawl_runs.select(
         F.col("crawl_id").alias("_by"), F.col("started_at").alias("_s"), F.col("first_page").alias("_fp")

@@ -84,3 +84,17 @@ def test_stream_restart_matches_batch(spark):
     feed_stream.ingest_feed_stream(spark, src, table, ckpt)
     got = {r.id: (r.title, r.versions) for r in feed_stream.stream_articles(spark, table).collect()}
     assert got == {10: ("v2", 3), 11: ("w1", 1), 12: ("x1", 1)}
+
+
+def test_resume_point_is_first_missing_page(spark):
+    runs = spark.createDataFrame(
+        [(1, "2024-01-01 00:00:00", "stopped", 1), (2, "2024-01-02 00:00:00", "stopped", 1),
+         (3, "2024-01-03 00:00:00", "completed", 3), (4, "2024-01-04 00:00:00", "completed", 1)],
+        "crawl_id BIGINT, started_at STRING, status STRING, first_page INT",
+    ).withColumn("started_at", F.to_timestamp("started_at"))
+    pages = spark.createDataFrame(
+        [(1, 1, 200), (1, 2, 200), (1, 4, 200), (1, 3, 503), (2, 1, 500), (2, 2, 200)],
+        "crawl_id BIGINT, page_no INT, status INT",
+    )
+    out = {r.crawl_id: (r.resume_page, r.pages_done, r.resumed_by) for r in feed.crawl_resume_point(runs, pages).collect()}
+    assert out == {1: (3, 2, 3), 2: (1, 0, 4)}
