@@ -267,13 +267,27 @@ def lloyd_kmeans(points: DataFrame, k: int = 4, seed: int = 42, max_rounds: int
 # ---------------------------------------------------------------- silhouette
 
 
+# Elements of the (left chunk x right rows x dims) difference array computed at once.
+_CHUNK_ELEMENTS = 1 << 22
+
+
+def _euclidean(xl: np.ndarray, xr: np.ndarray) -> np.ndarray:
+    """Exact pairwise Euclidean distances, a chunk of left rows at a time to bound memory."""
+    out = np.empty((len(xl), len(xr)), dtype=np.float64)
+    step = max(1, _CHUNK_ELEMENTS // max(1, len(xr) * xl.shape[1]))
+    for i in range(0, len(xl), step):
+        diff = xl[i:i + step, None, :] - xr[None, :, :]
+        out[i:i + step] = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
+    return out
+
+
 def _block_silhouette_sums(in_col: str):
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if not len(left) or not len(right):
             return pd.DataFrame({"id": [], "own": [], "c": [], "dsum": [], "cnt": []})
         xl = np.stack(left[in_col].to_numpy()).astype(np.float64)
         xr = np.stack(right[in_col].to_numpy()).astype(np.float64)
-        d = np.sqrt(np.maximum(((xl[:, None, :] - xr[None, :, :]) ** 2).sum(-1), 0.0))
+        d = _euclidean(xl, xr)
         same = left["id"].to_numpy()[:, None] == right["id"].to_numpy()[None, :]
         d = np.where(same, 0.0, d)
         rc = right["cluster"].to_numpy()
@@ -299,8 +313,10 @@ def silhouette(df: DataFrame, in_col: str = "z", id_col: str = "id", cluster_col
     per-cluster distance sums, so no pair of rows is ever materialised.
     Singletons score 0; with fewer than two clusters the score is null.
     """
-    pts = df.select(F.col(id_col).alias("id"), F.col(cluster_col).cast("int").alias("cluster"), F.col(in_col).alias("v"))
-    n = pts.count()
+    pts = materialize(
+        df.select(F.col(id_col).alias("id"), F.col(cluster_col).cast("int").alias("cluster"), F.col(in_col).alias("v"))
+    )
+    n, n_clusters = pts.agg(F.count("*"), F.countDistinct("cluster")).first()
     blocks = max(1, math.ceil(n / block_rows))
     blocked = pts.withColumn("_b", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
     others = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
@@ -336,7 +352,6 @@ def silhouette(df: DataFrame, in_col: str = "z", id_col: str = "id", cluster_col
             F.when(F.greatest("a", "b") > 0, (F.col("b") - F.col("a")) / F.greatest("a", "b")).otherwise(F.lit(0.0))
         )
     )
-    n_clusters = pts.agg(F.countDistinct("cluster")).first()[0]
     scored = per_row.agg(F.count("*").alias("rows"), F.avg(s).alias("_s"))
     return scored.select("rows", (F.col("_s") if n_clusters >= 2 else F.lit(None).cast("double")).alias("silhouette"))
 

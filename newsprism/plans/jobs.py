@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newsprism.operators import cluster, curate, metrics, profile
-from newsprism.operators.features import Projection
+from newsprism.operators.features import Projection, Scaler
 from newsprism.plans import corpus as C
 from newsprism.plans import runs
 from newsprism.sources import vectors
@@ -132,8 +132,8 @@ def clustering_job(spark: SparkSession, root: str, in_plane: bool) -> DataFrame:
     ).write.mode("errorifexists").parquet(f"{out}/reports/dropped_vectors")
     run = runs.clustering(spark, root, in_plane=in_plane)
     assignment = runs.load_assignment(spark, run)
-    z, _ = C.standardized(t)
-    points = z.select("id", "z")
+    scaler = Scaler.load(spark, run.scaler_path)
+    points = scaler.transform(C.clustering_input(t), "vector", "z").select("id", "z")
     if in_plane:
         proj = Projection.load(spark, run.projection_path)
         coords = proj.transform(points, "z")
@@ -158,7 +158,9 @@ def clustering_job(spark: SparkSession, root: str, in_plane: bool) -> DataFrame:
     names = cluster.majority_label(assignment, pairs, curate.LABELS).select("cluster", F.col("theme").alias("predicted"))
     gold_rows = C.gold_vectors(t).where(F.col("target").isin(LABELS)).select("id", "target", "vector")
     assigned = runs.assign_with_saved(spark, run, gold_rows)
-    evaluated = assigned.join(names, "cluster", "left").select(F.col("target").alias("truth"), "predicted")
+    assigned.join(names, "cluster", "left").select("id", F.col("target").alias("truth"), "predicted") \
+        .write.mode("errorifexists").parquet(f"{out}/reports/gold_rows")
+    evaluated = spark.read.parquet(f"{out}/reports/gold_rows").select("truth", "predicted")
     metrics.classification_report(evaluated).write.mode("errorifexists").parquet(f"{out}/reports/gold_report")
     metrics.confusion_matrix(evaluated, LABELS).write.mode("errorifexists").parquet(f"{out}/reports/gold_confusion")
     if in_plane:

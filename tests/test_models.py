@@ -131,6 +131,36 @@ def test_silhouette_two_pairs(spark):
     assert blocked == pytest.approx(0.746032, abs=1e-6)
 
 
+def _brute_silhouette(x, labels):
+    d = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(-1))
+    scores = []
+    for i in range(len(x)):
+        own = labels == labels[i]
+        own[i] = False
+        if not own.any():
+            scores.append(0.0)
+            continue
+        a = d[i, own].mean()
+        b = min(d[i, labels == c].mean() for c in set(labels.tolist()) if c != labels[i])
+        scores.append((b - a) / max(a, b) if max(a, b) > 0 else 0.0)
+    return float(np.mean(scores))
+
+
+def test_silhouette_matches_brute_force(spark):
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(61, 5))
+    x[10] = x[11]  # a repeated point
+    labels = rng.integers(0, 3, size=61)
+    labels[60] = 3  # a singleton cluster
+    rows = [(i, int(labels[i]), x[i].tolist()) for i in range(61)]
+    df = spark.createDataFrame(rows, "id BIGINT, cluster INT, z ARRAY<DOUBLE>")
+    want = _brute_silhouette(x, labels)
+    for block_rows in (4096, 16, 7):
+        got = cluster.silhouette(df, block_rows=block_rows).first()
+        assert got.rows == 61
+        assert got.silhouette == pytest.approx(want, abs=1e-9)
+
+
 def test_cluster_sample_small_cluster_returns_all(spark):
     df = spark.createDataFrame([(1, 0), (2, 0), (3, 0), (4, 1)], "id BIGINT, cluster INT")
     out = cluster.cluster_sample(df, n=5).collect()
