@@ -243,21 +243,23 @@ def _batch_latest(posts: DataFrame) -> DataFrame:
     return flatten_title_content(flat).select(*ARTICLE_COLUMNS)
 
 
+# Consecutive post ids per bucket of the articles table; feeds number posts in order.
+ARTICLE_BUCKET_WIDTH = 1 << 16
+
+
+def article_bucket(width: int = ARTICLE_BUCKET_WIDTH) -> F.Column:
+    return F.floor(F.col("id") / F.lit(width)).cast("bigint")
+
+
 def read_articles(spark: SparkSession, table: str) -> DataFrame:
     """The latest committed version of an articles table (empty if nothing was committed)."""
-    from newsprism.sources.sinks import latest_version
-
-    return latest_version(spark, table, ARTICLE_SCHEMA)
+    from newsprism.sources.sinks import read_buckets
 
+    return read_buckets(spark, table, ARTICLE_SCHEMA)
 
-def merge_articles(stored: DataFrame, batch_posts: DataFrame) -> DataFrame:
-    """Newest version per id over the stored table and a batch of received rows.
 
-    A batch row wins only with a greater (modified, fetched_at, fetch_id);
-    ids new to the table are added and nothing is removed.  Repeated rows
-    and replayed batches change nothing.
-    """
-    both = stored.select(*ARTICLE_COLUMNS).unionByName(_batch_latest(batch_posts))
+def _merge_latest(stored: DataFrame, latest: DataFrame) -> DataFrame:
+    both = stored.select(*ARTICLE_COLUMNS).unionByName(latest.select(*ARTICLE_COLUMNS))
     payload = F.struct(*[F.col(c) for c in ARTICLE_COLUMNS if c not in ("id", "seen_modified")])
     rank = F.struct(*[F.col(c) for c in VERSION_ORDER])
     merged = both.groupBy("id").agg(
@@ -267,14 +269,27 @@ def merge_articles(stored: DataFrame, batch_posts: DataFrame) -> DataFrame:
     return merged.select("id", "_p.*", "seen_modified").select(*ARTICLE_COLUMNS)
 
 
-def upsert_articles(spark: SparkSession, table: str, batch_posts: DataFrame) -> DataFrame:
+def merge_articles(stored: DataFrame, batch_posts: DataFrame) -> DataFrame:
+    """Newest version per id over the stored table and a batch of received rows.
+
+    A batch row wins only with a greater (modified, fetched_at, fetch_id);
+    ids new to the table are added and nothing is removed.  Repeated rows
+    and replayed batches change nothing.
+    """
+    return _merge_latest(stored, _batch_latest(batch_posts))
+
+
+def upsert_articles(spark: SparkSession, table: str, batch_posts: DataFrame,
+                    bucket_width: int = ARTICLE_BUCKET_WIDTH) -> DataFrame:
     """Merge a batch of received posts into the articles table at ``table`` and commit a new version.
 
+    The table is split into ranges of ``bucket_width`` post ids; the batch
+    rewrites only the ranges it touches (new posts land in the newest).
     Readers take the latest committed version, so a crash before the commit
-    leaves the previous version in force, and replaying a batch commits an
-    identical version.
+    leaves the previous version in force, and replaying a batch commits
+    identical rows.
     """
-    from newsprism.sources.sinks import commit_version
+    from newsprism.sources.sinks import upsert_buckets
 
-    folder = commit_version(spark, table, merge_articles(read_articles(spark, table), batch_posts))
-    return spark.read.schema(ARTICLE_SCHEMA).parquet(folder)
+    upsert_buckets(spark, table, ARTICLE_SCHEMA, _batch_latest(batch_posts), article_bucket(bucket_width), _merge_latest)
+    return read_articles(spark, table)

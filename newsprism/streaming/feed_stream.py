@@ -11,7 +11,8 @@ committed is simply merged again.
 ``posts_per_month_stream`` maintains, as a checkpointed streaming
 aggregation, the newest (date, author) of every post; each micro-batch's
 updated posts are merged into a keyed table from which the per-month,
-per-author counts are read.
+per-author counts are read.  Both tables are bucketed by post-id range, so
+a micro-batch rewrites only the buckets its posts fall into.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsprism.sources import feed
-from newsprism.sources.sinks import commit_version, latest_version
+from newsprism.sources.sinks import read_buckets, upsert_buckets
 from newsprism.sources.tables import SCHEMAS
 
 
@@ -33,7 +34,8 @@ def _posts_stream(spark: SparkSession, source_dir: str, files_per_batch: int) ->
 
 
 def ingest_feed_stream(spark: SparkSession, source_dir: str, table: str, checkpoint: str,
-                       files_per_batch: int = 1, max_batches: int | None = None) -> int:
+                       files_per_batch: int = 1, max_batches: int | None = None,
+                       bucket_width: int = feed.ARTICLE_BUCKET_WIDTH) -> int:
     """Merge every not yet committed file of ``source_dir`` into the articles table at ``table``.
 
     Runs until the files present at start are consumed (or ``max_batches``
@@ -42,7 +44,7 @@ def ingest_feed_stream(spark: SparkSession, source_dir: str, table: str, checkpo
     done = {"n": 0}
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        feed.upsert_articles(spark, table, batch)
+        feed.upsert_articles(spark, table, batch, bucket_width)
         done["n"] += 1
 
     query = (
@@ -72,12 +74,20 @@ POST_MONTH_SCHEMA = "id BIGINT, date TIMESTAMP, author BIGINT, rank STRUCT<modif
 
 
 def _read_post_months(spark: SparkSession, table: str) -> DataFrame:
-    return latest_version(spark, table, POST_MONTH_SCHEMA)
+    return read_buckets(spark, table, POST_MONTH_SCHEMA)
+
+
+def _merge_post_months(stored: DataFrame, latest: DataFrame) -> DataFrame:
+    both = stored.unionByName(latest.select("id", "date", "author", "rank"))
+    return both.groupBy("id").agg(
+        F.max_by(F.struct("date", "author"), F.col("rank")).alias("_v"), F.max("rank").alias("rank")
+    ).select("id", "_v.date", "_v.author", "rank")
 
 
 def count_posts_stream(spark: SparkSession, source_dir: str, table: str, checkpoint: str,
-                       files_per_batch: int = 1, max_batches: int | None = None) -> int:
-    """Streaming per-post newest (date, author), merged per micro-batch into ``table``."""
+                       files_per_batch: int = 1, max_batches: int | None = None,
+                       bucket_width: int = feed.ARTICLE_BUCKET_WIDTH) -> int:
+    """Streaming per-post newest (date, author), merged per micro-batch into the id-range buckets of ``table``."""
     rank = F.struct(*[F.col(c) for c in feed.VERSION_ORDER])
     latest = (
         _posts_stream(spark, source_dir, files_per_batch)
@@ -88,12 +98,8 @@ def count_posts_stream(spark: SparkSession, source_dir: str, table: str, checkpo
     done = {"n": 0}
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        stored = _read_post_months(spark, table)
-        both = stored.unionByName(batch.select("id", "date", "author", "rank"))
-        merged = both.groupBy("id").agg(
-            F.max_by(F.struct("date", "author"), F.col("rank")).alias("_v"), F.max("rank").alias("rank")
-        ).select("id", "_v.date", "_v.author", "rank")
-        commit_version(spark, table, merged)
+        upsert_buckets(spark, table, POST_MONTH_SCHEMA, batch.select("id", "date", "author", "rank"),
+                       feed.article_bucket(bucket_width), _merge_post_months)
         done["n"] += 1
 
     query = (

@@ -61,6 +61,25 @@ def test_upsert_equals_batch_ingest_for_any_cut_and_replay(spark):
     assert expect[10][0] == "v2"
 
 
+def test_upsert_rewrites_only_touched_buckets(spark):
+    from newsprism.sources.sinks import _latest_manifest
+
+    posts = _posts(spark, ROWS)
+    expect = {r.id: (r.title, r.modified) for r in feed.articles_table(posts).collect()}
+    table = os.path.join(tempfile.mkdtemp(prefix="buckets-"), "articles")
+    # Width 2: ids 10 and 11 share bucket 5, id 12 is alone in bucket 6.
+    feed.upsert_articles(spark, table, posts.where(F.col("id") != 12), bucket_width=2)
+    _, first = _latest_manifest(spark, table)
+    feed.upsert_articles(spark, table, posts.where(F.col("id") == 12), bucket_width=2)
+    feed.upsert_articles(spark, table, posts.where(F.col("id") == 12), bucket_width=2)
+    version, second = _latest_manifest(spark, table)
+    assert version == 3
+    assert sorted(first) == [5] and sorted(second) == [5, 6]
+    assert second[5] == first[5]
+    got = {r.id: (r.title, r.modified) for r in feed.read_articles(spark, table).collect()}
+    assert got == expect
+
+
 def test_stale_fetches_flags_late_versions(spark):
     out = feed.stale_fetches(_posts(spark, ROWS)).collect()
     assert [(r.fetch_id, str(r.newest_seen)) for r in out] == [(3, "2023-02-01 00:00:00")]
