@@ -1,10 +1,12 @@
 """Relating the corpus to the hand-labelled set, deduplication and splits.
 
 Keys are the raw strings: case, white space and HTML count, and a null
-key matches a null key (``eqNullSafe``), as set membership does.  The
-labelled side is reduced to its distinct keys before every join, and the
-joins are plain equi-joins, so AQE can broadcast a small side or split a
-skewed one at run time.
+key matches a null key (``eqNullSafe``), as set membership does.  Texts are
+compared through their SHA-256 (``text_key``), so a join or a grouping on
+article bodies shuffles 32-byte keys instead of whole bodies.  The labelled
+side is reduced to its distinct keys before every join, and the joins are
+plain equi-joins, so AQE can broadcast a small side or split a skewed one
+at run time.
 """
 
 from __future__ import annotations
@@ -24,20 +26,27 @@ MAX_BROADCAST_THEMES = 100_000
 TEST_FRACTION = 0.1
 
 
+def text_key(col: str) -> F.Column:
+    """SHA-256 of a text column (null for null): equal texts, equal keys."""
+    return F.sha2(F.col(col), 256)
+
+
 def _distinct_keys(df: DataFrame, col: str) -> DataFrame:
-    return df.select(F.col(col).alias("_key")).distinct()
+    return df.select(text_key(col).alias("_key")).distinct()
 
 
 def exclude_labelled(corpus: DataFrame, gold: DataFrame, key: str = "content") -> DataFrame:
     """Corpus rows whose ``key`` equals no labelled row's ``key`` (null matches null)."""
     keys = _distinct_keys(gold, key)
-    return corpus.join(keys, corpus[key].eqNullSafe(keys["_key"]), "left_anti")
+    hashed = corpus.withColumn("_ck", text_key(key))
+    return hashed.join(keys, hashed["_ck"].eqNullSafe(keys["_key"]), "left_anti").drop("_ck")
 
 
 def restrict_to_labelled(corpus: DataFrame, gold: DataFrame, key: str = "content") -> DataFrame:
     """Corpus rows whose ``key`` equals some labelled row's ``key``."""
     keys = _distinct_keys(gold, key)
-    return corpus.join(keys, corpus[key].eqNullSafe(keys["_key"]), "left_semi")
+    hashed = corpus.withColumn("_ck", text_key(key))
+    return hashed.join(keys, hashed["_ck"].eqNullSafe(keys["_key"]), "left_semi").drop("_ck")
 
 
 def keep_labelled(corpus: DataFrame, gold: DataFrame) -> DataFrame:
@@ -54,11 +63,11 @@ def keep_labelled(corpus: DataFrame, gold: DataFrame) -> DataFrame:
 def dedup_first(df: DataFrame, key: str = "content", order: str = "id", keep: list[str] | None = None) -> DataFrame:
     """One row per distinct ``key`` (nulls form one group): the lowest ``order`` row, with ``copies``."""
     cols = keep or [c for c in df.columns if c != key]
-    payload = F.struct(*[F.col(c) for c in cols])
+    payload = F.struct(*[F.col(c) for c in cols], F.col(key).alias("_key"))
     return (
-        df.groupBy(key)
+        df.groupBy(text_key(key).alias("_h"))
         .agg(F.min_by(payload, F.col(order)).alias("_p"), F.count("*").alias("copies"))
-        .select("_p.*", key, "copies")
+        .select(*[F.col(f"_p.{c}").alias(c) for c in cols], F.col("_p._key").alias(key), "copies")
     )
 
 
@@ -67,9 +76,11 @@ def align_gold(corpus: DataFrame, gold: DataFrame) -> DataFrame:
 
     Each side keeps one row per content (lowest id, lowest gold_id) first.
     """
-    c = dedup_first(corpus.select("id", "content"), keep=["id"]).select("id", F.col("content").alias("_c"))
-    g = dedup_first(gold.select("gold_id", "content", "target"), order="gold_id", keep=["gold_id", "target"])
-    return c.join(g, c["_c"].eqNullSafe(g["content"])).select("id", "gold_id", "target")
+    c = corpus.groupBy(text_key("content").alias("_c")).agg(F.min("id").alias("id"))
+    g = gold.groupBy(text_key("content").alias("_g")).agg(
+        F.min_by(F.struct("gold_id", "target"), F.col("gold_id")).alias("_p")
+    )
+    return c.join(g, c["_c"].eqNullSafe(g["_g"])).select("id", "_p.gold_id", "_p.target")
 
 
 def alignment_check(corpus: DataFrame, gold: DataFrame) -> DataFrame:
