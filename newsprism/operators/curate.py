@@ -130,9 +130,11 @@ def gold_conflicts(gold: DataFrame, labels: tuple[str, ...] = LABELS) -> DataFra
     """Contents labelled with two or more different categories."""
     return (
         valid_gold(gold, labels)
-        .groupBy("content")
-        .agg(F.array_sort(F.collect_set("target")).alias("labels"), F.count("*").alias("n_rows"))
+        .groupBy(text_key("content").alias("_h"))
+        .agg(F.any_value("content").alias("content"), F.array_sort(F.collect_set("target")).alias("labels"),
+             F.count("*").alias("n_rows"))
         .where(F.size("labels") >= 2)
+        .drop("_h")
     )
 
 
