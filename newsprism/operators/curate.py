@@ -62,7 +62,7 @@ def keep_labelled(corpus: DataFrame, gold: DataFrame) -> DataFrame:
 
 def dedup_first(df: DataFrame, key: str = "content", order: str = "id", keep: list[str] | None = None) -> DataFrame:
     """One row per distinct ``key`` (nulls form one group): the lowest ``order`` row, with ``copies``."""
-    cols = keep or [c for c in df.columns if c != key]
+    cols = [c for c in (keep or df.columns) if c != key]
     payload = F.struct(*[F.col(c) for c in cols], F.col(key).alias("_key"))
     return (
         df.groupBy(text_key(key).alias("_h"))
