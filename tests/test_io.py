@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from newsprism.sources import csv_io, feed
@@ -80,6 +82,33 @@ def test_upsert_rewrites_only_touched_buckets(spark):
     assert got == expect
 
 
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    batch_of=st.lists(st.integers(0, 2), min_size=len(ROWS), max_size=len(ROWS)),
+    width=st.sampled_from([1, 2, 1 << 16]),
+    replay=st.integers(0, 2),
+)
+def test_any_batching_gives_the_batch_table(spark, batch_of, width, replay):
+    posts = _posts(spark, ROWS)
+    seen = {}
+    for _, post_id, _, modified, _ in ROWS:
+        seen.setdefault(post_id, set()).add(modified)
+    expect = {
+        r.id: (r.title, r.modified, tuple(sorted(seen[r.id])))
+        for r in feed.articles_table(posts).collect()
+    }
+    table = os.path.join(tempfile.mkdtemp(prefix="batches-"), "articles")
+    tagged = spark.createDataFrame([(r[0], b) for r, b in zip(ROWS, batch_of)], "fetch_id BIGINT, _batch INT")
+    batches = [posts.join(tagged, "fetch_id").where(F.col("_batch") == b).drop("_batch") for b in range(3)]
+    for b in batches + batches[replay:replay + 1]:
+        feed.upsert_articles(spark, table, b, bucket_width=width)
+    got = {
+        r.id: (r.title, r.modified, tuple(str(m) for m in r.seen_modified))
+        for r in feed.read_articles(spark, table).collect()
+    }
+    assert got == expect
+
+
 def test_stale_fetches_flags_late_versions(spark):
     out = feed.stale_fetches(_posts(spark, ROWS)).collect()
     assert [(r.fetch_id, str(r.newest_seen)) for r in out] == [(3, "2023-02-01 00:00:00")]
