@@ -73,7 +73,7 @@ def flatten_posts(feed_posts: DataFrame) -> DataFrame:
 
 def articles_table(feed_posts: DataFrame) -> DataFrame:
     """The current articles table: raw title and content, an empty target, version columns."""
-    return current_articles(feed_posts).select(
+    return corpus(feed_posts, CORPUS_COLUMNS).select(
         "id", "title", "content", F.lit("").alias("target"), "date", "modified", "author", "fetched_at"
     )
 
