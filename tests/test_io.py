@@ -109,6 +109,21 @@ def test_any_batching_gives_the_batch_table(spark, batch_of, width, replay):
     assert got == expect
 
 
+def test_uncommitted_version_is_invisible_and_replay_lands(spark):
+    posts = _posts(spark, ROWS)
+    table = os.path.join(tempfile.mkdtemp(prefix="crash-"), "articles")
+    first = posts.where(F.col("id") != 12)
+    feed.upsert_articles(spark, table, first, bucket_width=2)
+    before = sorted(tuple(r) for r in feed.read_articles(spark, table).select("id", "title").collect())
+    # A batch that died after writing its rows but before committing its manifest.
+    orphan = feed.merge_articles(spark.createDataFrame([], feed.ARTICLE_SCHEMA), posts.where(F.col("id") == 12))
+    orphan.withColumn("_bucket", feed.article_bucket(2)).write.partitionBy("_bucket").parquet(f"{table}/v000000002-dead")
+    assert sorted(tuple(r) for r in feed.read_articles(spark, table).select("id", "title").collect()) == before
+    feed.upsert_articles(spark, table, posts.where(F.col("id") == 12), bucket_width=2)
+    after = {r.id: r.title for r in feed.read_articles(spark, table).collect()}
+    assert after == {10: "v2", 11: "w1", 12: "x1"}
+
+
 def test_stale_fetches_flags_late_versions(spark):
     out = feed.stale_fetches(_posts(spark, ROWS)).collect()
     assert [(r.fetch_id, str(r.newest_seen)) for r in out] == [(3, "2023-02-01 00:00:00")]
