@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsprism.operators import classify, cluster, curate
-from newsprism.operators.features import Projection, Scaler, fit_pca
+from newsprism.operators.features import Projection, Scaler, fit_pca, fit_scaler
 from newsprism.plans import corpus as C
 from newsprism.sources.tables import Tables
-from newsprism.workspace import fresh_dir
+from newsprism.workspace import fresh_dir, materialize
 
 KMEANS_K = 4
 KMEANS_STARTS = 30
@@ -55,7 +55,9 @@ def clustering(spark: SparkSession, root: str, in_plane: bool = False) -> Cluste
         return _CLUSTERINGS[key]
     t = Tables(spark, root)
     folder = fresh_dir(spark, "pca-kmeans" if in_plane else "kmeans")
-    z, scaler = C.standardized(t)
+    inputs = materialize(C.clustering_input(t))
+    scaler = fit_scaler(inputs, "vector")
+    z = scaler.transform(inputs, "vector", "z")
     scaler.save(spark, f"{folder}/scaler")
     projection_path = None
     points = z.select("id", "z")
