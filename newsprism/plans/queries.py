@@ -19,7 +19,7 @@ from newsprism.plans import corpus as C
 from newsprism.plans import runs
 from newsprism.sources import csv_io, feed, vectors
 from newsprism.sources.tables import Tables
-from newsprism.workspace import fresh_dir
+from newsprism.workspace import fresh_dir, materialize
 
 LABELS = list(curate.LABELS)
 
@@ -190,8 +190,12 @@ def preprocess_corpus(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tfidf(spark: SparkSession, root: str) -> DataFrame:
-    """Long-form TF-IDF of the normalised corpus; the vocabulary and weights are written as tables."""
-    weights, vocab = tfidf_long(C.preprocessed(_t(spark, root)))
+    """Long-form TF-IDF of the normalised corpus; the vocabulary and weights are written as tables.
+
+    The normalised texts come from Python text functions, so they are
+    checkpointed once and the document count and both tables read them back.
+    """
+    weights, vocab = tfidf_long(materialize(C.preprocessed(_t(spark, root))))
     out = fresh_dir(spark, "tfidf")
     vocab.write.mode("errorifexists").parquet(f"{out}/vocabulary")
     weights.write.mode("errorifexists").parquet(f"{out}/weights")
