@@ -458,10 +458,13 @@ def _write_reports(rows: DataFrame, folder: str, labels: list[str]) -> None:
 
 
 def _gold_predictions(spark: SparkSession, root: str, run: runs.ClassifierRun) -> DataFrame:
+    """Every valid labelled row scored by ``run``, written once to a fresh folder and read back."""
     t = _t(spark, root)
     split = train_test_split(spark, root)
     scored = runs.score(spark, run, C.gold_texts(t).join(split, "gold_id"))
-    return scored.select("gold_id", "split", "target", "predicted", "probability")
+    path = fresh_dir(spark, "gold-predictions")
+    scored.select("gold_id", "split", "target", "predicted", "probability").write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def train_classifier(spark: SparkSession, root: str) -> DataFrame:
