@@ -11,10 +11,15 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsprism.llm.html_text import page_texts
 from newsprism.llm.packing import pack
+from newsprism.llm.passages import remove_repeated_passages
+from newsprism.llm.pseudonyms import pseudonymise
 from newsprism.llm.quality import quality_verdicts
 from newsprism.llm.sharding import balanced_shards
 from newsprism.llm.simhash import near_duplicates
+from newsprism.llm.toxicity import score_toxicity
+from newsprism.llm.transducer import encode_and_decode
 from newsprism.llm.vector_search import nearest_by_inner_product
 from newsprism.sources.tables import read_table
 
@@ -45,6 +50,41 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pack(read_table(spark, sf_dir, "documents"), tokenizer_ranks(), window=1024, end_id=0)
 
 
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity score of every document by a model fitted on a sample of the labels."""
+    return score_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+
+
+def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and the text decoded from them."""
+    return encode_and_decode(read_table(spark, sf_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def page_main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_texts(read_table(spark, sf_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def pseudonymous_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with its personal data replaced by format-preserving pseudonyms."""
+    return pseudonymise(read_table(spark, sf_dir, "documents"), pseudonym_key()).select("doc_id", "text", "n_replaced")
+
+
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the passages that earlier documents hold."""
+    return remove_repeated_passages(read_table(spark, sf_dir, "documents")).select("doc_id", "text", "n_removed")
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    """A tokeniser's file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
+
+
 def tokenizer_ranks(folder: str | None = None) -> bytes:
-    """The byte-level BPE ranks in ``folder``, by default the one that TOKENIZER_DIR names."""
-    return Path(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_bytes()
+    """The byte-level BPE ranks."""
+    return tokenizer_file("byte_bpe_50k.tiktoken", folder)
+
+
+def pseudonym_key() -> bytes:
+    """The secret in PSEUDONYM_KEY.  Without it a published key is used, which hides nothing from its readers."""
+    return os.environ.get("PSEUDONYM_KEY", "example key").encode()

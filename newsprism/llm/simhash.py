@@ -158,3 +158,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     lowest = member.groupBy("root").agg(F.min("lowest").alias("component_id"))
     classes = member.join(lowest, "root").select("fp", "component_id")
     return docs.join(classes, "fp").select(F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """``docs`` with only the document of smallest id of each near-duplicate component.
+
+    Rows that repeat an id are one document, of which one row stays; rows without an id all stay.
+    """
+    classes = stored(near_duplicates(docs, id_col, text_col, shingle_words, max_bits).where(F.col(id_col).isNotNull()), "near-duplicates")
+    ids = classes.groupBy(F.col(id_col).alias("_id")).agg(F.count("*").alias("n"), F.max(F.col(id_col) == F.col("component_id")).alias("first"))
+    kept = docs.join(ids.where("not first").select("_id"), F.col(id_col) == F.col("_id"), "left_anti")
+    if ids.where("first and n > 1").isEmpty():
+        return kept
+    return kept.where(F.col(id_col).isNotNull()).dropDuplicates([id_col]).unionByName(kept.where(F.col(id_col).isNull()))
