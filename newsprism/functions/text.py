@@ -65,28 +65,41 @@ def preview_text(combined: Column | str, chars: int = PREVIEW_CHARS) -> Column:
 
 
 class _TextOnly(HTMLParser):
-    """Collects text nodes outside comments and dropped elements."""
+    """Collects text nodes outside comments and dropped elements.
+
+    Open elements are kept on a stack: an end tag closes everything opened after its element, so
+    a parent's end also ends an unclosed caption, and an end tag without a start is ignored.
+    """
 
     DROPPED = frozenset({"script", "style", "figcaption"})
+    EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.parts: list[str] = []
-        self.depth = 0
+        self.open: list[str] = []
+        self.dropped_from: int | None = None
 
     def handle_starttag(self, tag, attrs):
-        if tag in self.DROPPED:
-            self.depth += 1
+        if tag in self.EMPTY:
+            return
+        if tag in self.DROPPED and self.dropped_from is None:
+            self.dropped_from = len(self.open)
+        self.open.append(tag)
 
     def handle_startendtag(self, tag, attrs):
         pass
 
     def handle_endtag(self, tag):
-        if tag in self.DROPPED and self.depth:
-            self.depth -= 1
+        if tag not in self.open:
+            return
+        while self.open.pop() != tag:
+            pass
+        if self.dropped_from is not None and len(self.open) <= self.dropped_from:
+            self.dropped_from = None
 
     def handle_data(self, data):
-        if not self.depth:
+        if self.dropped_from is None:
             self.parts.append(data)
 
 

@@ -103,9 +103,10 @@ def fit_scaler(df: DataFrame, in_col: str = "vector") -> Scaler:
 
 def l2_normalize(df: DataFrame, in_col: str = "vector", out_col: str = "vector") -> DataFrame:
     """Each vector divided by its Euclidean norm; an all-zero vector stays zero."""
-    norm = F.sqrt(dot(F.col(in_col), F.col(in_col)))
+    norm = F.col("_norm")
     scaled = F.transform(F.col(in_col), lambda x: F.when(norm > 0, x / norm).otherwise(F.lit(0.0)))
-    return df.withColumn(out_col, scaled)
+    # The norm is a column of its own, so that it is computed once for a row and not for each element.
+    return df.withColumn("_norm", F.sqrt(dot(F.col(in_col), F.col(in_col)))).withColumn(out_col, scaled).drop("_norm")
 
 
 # ---------------------------------------------------------------- PCA

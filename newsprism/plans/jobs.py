@@ -94,7 +94,7 @@ def embed_with(df: DataFrame, embedder: Callable[[list[str]], list[list[float] |
                             out_err.append(None)
                         except Exception as exc:
                             out_vec.append(None)
-                            out_err.append(type(exc).__name__ + ": " + str(exc)[:200])
+                            out_err.append(type(exc).__name__ + ": " + str(exc))
             yield pd.DataFrame({"id": pdf["id"], "embedding": out_vec, "error": out_err})
 
     schema = T.StructType([

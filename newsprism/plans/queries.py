@@ -86,10 +86,11 @@ def news_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gold_clean(spark: SparkSession, root: str) -> DataFrame:
-    """Valid labelled rows; rejected rows go to a quarantine table with their reason."""
+    """Valid labelled rows; rejected rows go to a quarantine table with their reason, and the counts beside it."""
     gold = _t(spark, root).gold_labels
-    out = fresh_dir(spark, "gold-quarantine")
-    curate.quarantine_gold(gold).write.mode("errorifexists").parquet(out)
+    out = fresh_dir(spark, "gold-clean")
+    curate.quarantine_gold(gold).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    curate.gold_clean_counts(gold).write.mode("errorifexists").parquet(f"{out}/counts")
     return curate.valid_gold(gold).select("gold_id", "title", "content", "target")
 
 
@@ -210,7 +211,13 @@ def count_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 
 def token_budget_filter(spark: SparkSession, root: str) -> DataFrame:
-    return C.within_token_budget(_t(spark, root)).select("id", "n_tokens")
+    """Articles within the token budget; the number of those over it is stored beside them."""
+    out = fresh_dir(spark, "token-budget")
+    C.token_counts(_t(spark, root)).select("id", "n_tokens").write.mode("errorifexists").parquet(f"{out}/counts")
+    counts = spark.read.parquet(f"{out}/counts")
+    over = counts.agg(F.count_if(F.col("n_tokens") > profile.MAX_TOKENS).alias("over_budget"))
+    over.write.mode("errorifexists").parquet(f"{out}/over_budget")
+    return profile.within_budget(counts)
 
 
 def token_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -445,8 +452,9 @@ def roc_pr_curves(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- classifier
 
 
-def _report_dir(run_folder: str, name: str) -> str:
-    return f"{run_folder}/reports/{name}"
+def _report_dir(spark: SparkSession, name: str) -> str:
+    """A new folder for each call: a fitted run can be reported on again."""
+    return fresh_dir(spark, f"reports-{name}")
 
 
 def _write_reports(rows: DataFrame, folder: str, labels: list[str]) -> None:
@@ -472,7 +480,7 @@ def train_classifier(spark: SparkSession, root: str) -> DataFrame:
     run = runs.seed_classifier(spark, root)
     preds = _gold_predictions(spark, root, run)
     rows = preds.select("split", F.col("target").alias("truth"), "predicted")
-    _write_reports(rows, _report_dir(run.folder, "gold"), LABELS)
+    _write_reports(rows, _report_dir(spark, "gold"), LABELS)
     return preds.where(F.col("split") == "test").select("gold_id", "target", "predicted")
 
 
@@ -505,15 +513,15 @@ def self_train(spark: SparkSession, root: str) -> DataFrame:
     stored = spark.read.parquet(run.pseudo_labels_path)
     held = curate.train_test_split(stored, key="id").where(F.col("split") == "test")
     held_scored = runs.score(spark, run.final, held.select("id", "text", F.col("target").alias("truth")))
-    _write_reports(held_scored.select("truth", "predicted"), _report_dir(run.final.folder, "pseudo_holdout"), LABELS)
+    _write_reports(held_scored.select("truth", "predicted"), _report_dir(spark, "pseudo_holdout"), LABELS)
     preds = _gold_predictions(spark, root, run.final)
     _write_reports(
         preds.where(F.col("split") == "test").select(F.col("target").alias("truth"), "predicted"),
-        _report_dir(run.final.folder, "gold_holdout"), LABELS,
+        _report_dir(spark, "gold_holdout"), LABELS,
     )
     train_texts = curate.train_test_split(stored, key="id").where(F.col("split") == "train").select("text")
     profile.word_frequencies(train_texts).write.mode("errorifexists").parquet(
-        _report_dir(run.final.folder, "word_frequencies")
+        _report_dir(spark, "word_frequencies")
     )
     return preds.where(F.col("split") == "test").select("gold_id", "target", "predicted")
 

@@ -103,7 +103,7 @@ def seed_classifier(spark: SparkSession, root: str) -> ClassifierRun:
     folder = fresh_dir(spark, "seed-classifier")
     texts = C.gold_texts(t)
     split = curate.train_test_split(curate.valid_gold(t.gold_labels)).select("gold_id", "split")
-    train = texts.join(split, "gold_id").where(F.col("split") == "train").persist()
+    train = classify.fit_sample(texts.join(split, "gold_id").where(F.col("split") == "train")).persist()
     labels = list(curate.LABELS)
     vocab = classify.fit_tfidf(train)
     feats = classify.featurize(vocab, train)
@@ -151,7 +151,9 @@ def pseudo_labels(spark: SparkSession, t: Tables, seed_run: ClassifierRun,
     """Pool rows the seed model labels with top probability at least ``threshold``."""
     pool = unlabelled_pool(t)
     texts = C.preprocessed(t, pool.select("id", "title", "content"))
-    scored = score(spark, seed_run, pool.select("id", "combined").join(texts, "id"))
+    # Stored before the filter, which would otherwise run the text functions a second time.
+    scored = materialize(score(spark, seed_run, pool.select("id", "combined").join(texts, "id")).select(
+        "id", "combined", "predicted", "probability", "text"))
     return scored.where(F.col("probability") >= threshold).select(
         "id", "combined", F.col("predicted").alias("target"), "probability", "text"
     )
@@ -168,7 +170,7 @@ def self_training(spark: SparkSession, root: str) -> SelfTrainingRun:
     pseudo_labels(spark, t, seed_run).write.mode("errorifexists").parquet(labels_path)
     stored = spark.read.parquet(labels_path)
     split = curate.train_test_split(stored, key="id").where(F.col("split") == "train")
-    train = split.select("id", "target", "text").persist()
+    train = classify.fit_sample(split.select("id", "target", "text")).persist()
     labels = list(curate.LABELS)
     vocab = classify.fit_tfidf(train)
     model = classify.fit_one_vs_rest(classify.featurize(vocab, train), labels, classify.FINAL_MODEL)

@@ -147,7 +147,7 @@ def crawl_page_audit(feed_pages: DataFrame, feed_posts: DataFrame) -> DataFrame:
     )
     items = F.when(F.col("_r.is_ok"), F.col("_r.items"))
     tp = F.when(F.col("_r.is_ok"), F.col("_r.tp"))
-    header = F.when(tp.rlike(r"^\s*[+-]?\d{1,9}\s*$"), F.trim(tp).cast("int"))
+    header = F.when(tp.rlike(r"^\s*[+-]?\d+\s*$"), F.trim(tp).try_cast("int"))
     landed_n = F.coalesce(F.col("landed"), F.lit(0)).cast("bigint")
     return (
         pages.join(landed, ["crawl_id", "page_no"], "left")

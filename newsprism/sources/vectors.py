@@ -16,19 +16,21 @@ CURRENT_MODEL = "ev-3"
 MODEL_WIDTHS = {"ev-3": 64, "ev-2": 32}
 
 _NUMBER = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
-_LIST = rf"^\s*\[\s*(?:{_NUMBER}(?:\s*,\s*{_NUMBER})*)?\s*\]\s*$"
+_BRACKETS = r"(?s)^\s*\[(.*)\]\s*$"
 
 
 def parse_vector_text(col) -> F.Column:
-    """``'[0.1, -2e-05, 3]'`` to ``array<double>``; ``'[]'`` to an empty array; anything else to null."""
+    """``'[0.1, -2e-05, 3]'`` to ``array<double>``; ``'[]'`` to an empty array; anything else to null.
+
+    Each number is checked by itself, so vectors may be of any width.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    inner = F.regexp_extract(c, r"^\s*\[(.*)\]\s*$", 1)
-    parts = F.split(inner, ",")
-    parsed = F.transform(parts, lambda x: F.trim(x).cast("double"))
+    inner = F.regexp_extract(c, _BRACKETS, 1)
+    parts = F.split(inner, ",", -1)
     return (
-        F.when(~c.rlike(_LIST), F.lit(None).cast("array<double>"))
-        .when(F.trim(inner) == "", F.array().cast("array<double>"))
-        .otherwise(parsed)
+        F.when(~c.rlike(_BRACKETS), F.lit(None).cast("array<double>"))
+        .when(inner.rlike(r"^\s*$"), F.array().cast("array<double>"))
+        .when(F.forall(parts, lambda x: x.rlike(rf"^\s*{_NUMBER}\s*$")), F.transform(parts, lambda x: F.regexp_replace(x, r"\s", "").cast("double")))
     )
 
 

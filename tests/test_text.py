@@ -77,3 +77,18 @@ def test_display_text(spark):
 def test_token_pattern_handles_nbsp_and_separators(spark):
     df = spark.createDataFrame([("a b\x1cc d_1 ;",)], "t STRING")
     assert df.select(tx.tokenize("t")).first()[0] == ["a", "b", "c", "d_1", ";"]
+
+
+def test_captions_end_with_their_parent_and_ignore_stray_ends():
+    assert tx.html_to_text("<p>a</p><figure><figcaption>x</figure><p>body</p>") == "abody"
+    assert tx.html_to_text("<figcaption>x</script>y</figcaption>z") == "z"
+    assert tx.html_to_text("<figcaption>x<br>y<p>z</figcaption>b<br>c") == "bc"
+
+
+def test_token_counts_run_once_under_a_filter(spark):
+    from newsprism.functions.tokens import count_tokens
+
+    docs = spark.createDataFrame([("um texto",), ("",), (None,)], "t STRING").select(count_tokens("t").alias("n"))
+    assert sorted((r.n for r in docs.collect()), key=str)[0] == 0
+    plan = docs.where("n <= 8191")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
