@@ -22,7 +22,7 @@ from newsprism.llm.components import components, star_forest
 
 HASH_SEED = 42
 #: Fingerprints in a tile: the upper bound keeps a task's memory at a few MB, the lower one the tasks worth starting.
-TILE_ROWS = (4096, 262_144)
+TILE_ROWS = (16_384, 262_144)
 #: Shingles counted at once; 255 is what one byte can count.
 _COUNTED = 255 * 256
 
