@@ -28,6 +28,8 @@ from newsprism.operators.features import squared_distance
 from newsprism.workspace import materialize
 
 SAMPLE_SEED = 43
+# The themes in the order in which the naming question lists them.
+PROMPT_THEMES = ["Informes", "Ciências", "Eventos", "Vagas"]
 SAMPLE_SIZE = 5
 
 

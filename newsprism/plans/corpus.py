@@ -37,6 +37,11 @@ def combined(t: Tables) -> DataFrame:
     return with_combined(articles(t, TEXT))
 
 
+def readable(t: Tables) -> DataFrame:
+    """(id, readable): the combined text as people and chat models read it."""
+    return combined(t).select("id", tx.readable_text("combined").alias("readable"))
+
+
 def stripped_combined(df: DataFrame) -> DataFrame:
     """Rows with a combined text, which is replaced by its HTML-stripped form."""
     return with_combined(df).where(F.col("combined").isNotNull()).withColumn("combined", tx.strip_html("combined"))

@@ -20,8 +20,9 @@ from newsprism.operators.features import Projection, Scaler
 from newsprism.plans import corpus as C
 from newsprism.plans import runs
 from newsprism.sources import vectors
+from newsprism.sources.sinks import append_new, path_exists
 from newsprism.sources.tables import Tables
-from newsprism.workspace import fresh_dir
+from newsprism.workspace import fresh_dir, materialize
 
 LABELS = list(curate.LABELS)
 
@@ -62,7 +63,7 @@ def embed_corpus(spark: SparkSession, t: Tables, out: str) -> DataFrame:
 
 def text_for_embedding(col: str = "combined") -> F.Column:
     """The text sent to the embedder: newlines become spaces."""
-    return F.regexp_replace(F.col(col), r"\r?\n", " ")
+    return F.translate(F.col(col), "\n", " ")
 
 
 def embed_with(df: DataFrame, embedder: Callable[[list[str]], list[list[float] | None]],
@@ -94,7 +95,7 @@ def embed_with(df: DataFrame, embedder: Callable[[list[str]], list[list[float] |
                             out_err.append(None)
                         except Exception as exc:
                             out_vec.append(None)
-                            out_err.append(type(exc).__name__ + ": " + str(exc))
+                            out_err.append(str(exc) or type(exc).__name__)
             yield pd.DataFrame({"id": pdf["id"], "embedding": out_vec, "error": out_err})
 
     schema = T.StructType([
@@ -105,6 +106,32 @@ def embed_with(df: DataFrame, embedder: Callable[[list[str]], list[list[float] |
     return sent.mapInPandas(run, schema)
 
 
+def refresh_embeddings(spark: SparkSession, t: Tables, embedder: Callable[[list[str]], list[list[float] | None]],
+                       table: str) -> DataFrame:
+    """Ask ``embedder`` for the vector of every article whose current version has none, and store it once.
+
+    Vectors are kept below ``table`` by post and version, so a later run asks only for new versions and
+    for those that failed.  Each run adds a row to the table of calls made and failed.  Returns one row
+    per article: id, modified, embedding, error (null unless the call failed) and whether it was asked for.
+    """
+    usable = C.articles(t, ("title", "content", "modified")).where(F.col("title").isNotNull() & F.col("content").isNotNull())
+    key = ["id", "modified"]
+    known = vectors.latest_vector_per_version(t.post_vectors).select(F.col("post_id").alias("id"), "modified", F.col("vector").alias("embedding"))
+    store = f"{table}/vectors"
+    if path_exists(spark, store):
+        known = known.unionByName(spark.read.parquet(store).join(known.select(key), key, "left_anti"))
+    pending = C.stripped_combined(usable.join(known.select(key), key, "left_anti"))
+    asked = materialize(embed_with(pending, embedder)).select("id", F.col("embedding").alias("_new"), "error", F.lit(True).alias("called"))
+    rows = materialize(
+        usable.select(key).join(known, key, "left").join(asked, "id", "left")
+        .select(*key, F.coalesce("embedding", "_new").alias("embedding"), "error", F.coalesce("called", F.lit(False)).alias("called"))
+    )
+    append_new(spark, rows.where(F.col("called") & F.col("embedding").isNotNull()).select(*key, "embedding"), store, key)
+    calls = rows.agg(F.count_if("called").alias("calls"), F.count_if(F.col("error").isNotNull()).alias("failed"))
+    calls.withColumn("finished_at", F.current_timestamp()).write.mode("append").parquet(f"{table}/calls")
+    return rows
+
+
 def pending_embeddings(t: Tables) -> DataFrame:
     """Budgeted articles whose current version has no usable vector, with the last error seen."""
     budgeted = _budgeted(t)
@@ -154,10 +181,8 @@ def clustering_job(spark: SparkSession, root: str, in_plane: bool) -> DataFrame:
         table = table.join(coords.select("id", "pc1", "pc2"), "id")
         cluster.plane_centres(coords.join(assignment, "id")).write.mode("errorifexists").parquet(f"{out}/centres")
     table.write.mode("errorifexists").parquet(f"{out}/clustered")
-    pairs = curate.align_gold(C.articles(t, ("content",)), t.gold_labels)
-    names = cluster.majority_label(assignment, pairs, curate.LABELS).select("cluster", F.col("theme").alias("predicted"))
-    gold_rows = C.gold_vectors(t).where(F.col("target").isin(LABELS)).select("id", "target", "vector")
-    assigned = runs.assign_with_saved(spark, run, gold_rows)
+    assigned = runs.assigned_gold(spark, t, run)
+    names = runs.cluster_themes(spark, run, assigned).select("cluster", F.col("theme").alias("predicted"))
     assigned.join(names, "cluster", "left").select("id", F.col("target").alias("truth"), "predicted") \
         .write.mode("errorifexists").parquet(f"{out}/reports/gold_rows")
     evaluated = spark.read.parquet(f"{out}/reports/gold_rows").select("truth", "predicted")
@@ -189,3 +214,18 @@ def name_clusters_with(prompts: DataFrame, fallback: DataFrame,
             yield pd.DataFrame({"cluster": pdf["cluster"], "prompt": pdf["prompt"], "theme": answers, "source": "namer"})
 
     return prompts.mapInPandas(run, "cluster INT, prompt STRING, theme STRING, source STRING")
+
+
+def ask_about_clusters(spark: SparkSession, t: Tables, assignment: DataFrame, client: Callable[[list[str]], list[str]],
+                       out: str) -> DataFrame:
+    """Ask ``client`` which theme each cluster's sampled articles share: (cluster, ids, prompt, answer).
+
+    ``ids`` are the sampled articles in pick order.  The answers are stored in ``out`` and read back,
+    so that reading the result asks nothing again.
+    """
+    picks = materialize(cluster.cluster_sample(assignment))
+    ids = picks.groupBy("cluster").agg(F.array_sort(F.collect_list(F.struct("pick", "id")))["id"].alias("ids"))
+    prompts = materialize(cluster.cluster_prompts(picks, C.readable(t), cluster.PROMPT_THEMES))
+    answers = name_clusters_with(prompts, prompts, client).select("cluster", "prompt", F.col("theme").alias("answer"))
+    answers.write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out).join(ids, "cluster").select("cluster", "ids", "prompt", "answer")

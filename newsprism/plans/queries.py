@@ -15,6 +15,7 @@ from newsprism.operators import cluster, curate, metrics, profile
 from newsprism.operators.features import Projection, Scaler, fit_pca, squared_distance
 from newsprism.operators.features import l2_normalize as unit_length
 from newsprism.operators.features import tfidf as tfidf_long
+from newsprism.operators.windows import global_position
 from newsprism.plans import corpus as C
 from newsprism.plans import runs
 from newsprism.sources import csv_io, feed, vectors
@@ -351,31 +352,22 @@ def cluster_sample(spark: SparkSession, root: str) -> DataFrame:
     return cluster.cluster_sample(kmeans_fit(spark, root))
 
 
-def _prompt_themes(t: Tables) -> list[str]:
-    # The naming question lists the themes in this order.
-    return ["Informes", "Ciências", "Eventos", "Vagas"]
-
-
 def cluster_prompts(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
     picks = cluster.cluster_sample(kmeans_fit(spark, root))
-    readable = C.combined(t).select("id", tx.readable_text("combined").alias("readable"))
-    return cluster.cluster_prompts(picks, readable, _prompt_themes(t))
+    return cluster.cluster_prompts(picks, C.readable(_t(spark, root)), cluster.PROMPT_THEMES)
 
 
 def name_clusters(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
-    pairs = curate.align_gold(C.articles(t, ("content",)), t.gold_labels)
-    return cluster.majority_label(kmeans_fit(spark, root), pairs, curate.LABELS)
+    """Each saved cluster's most common category among the labelled articles nearest to its centre."""
+    run = runs.clustering(spark, root)
+    return runs.cluster_themes(spark, run, runs.assigned_gold(spark, _t(spark, root), run))
 
 
 def cluster_eval(spark: SparkSession, root: str) -> DataFrame:
     """Gold rows assigned with the reloaded scaler and centres, scored through the cluster names."""
-    t = _t(spark, root)
     run = runs.clustering(spark, root)
-    gv = C.gold_vectors(t).where(F.col("target").isin(LABELS))
-    assigned = runs.assign_with_saved(spark, run, gv.select("id", "target", "vector"))
-    names = name_clusters(spark, root).select("cluster", F.col("theme").alias("predicted"))
+    assigned = runs.assigned_gold(spark, _t(spark, root), run)
+    names = runs.cluster_themes(spark, run, assigned).select("cluster", F.col("theme").alias("predicted"))
     rows = assigned.join(names, "cluster", "left").select(F.col("target").alias("truth"), "predicted")
     return metrics.classification_report(rows)
 
@@ -411,8 +403,19 @@ def _centroids(t: Tables) -> tuple[list[str], list[list[float]]]:
 
 
 def nearest_centroid_predict(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return _nearest_centroid(t, *_centroids(t))
+
+
+def category_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Articles of each predicted category per publication month, and their share."""
     t = _t(spark, root)
     labels, cents = _centroids(t)
+    predictions = _nearest_centroid(t, labels, cents)
+    return metrics.category_trends(C.articles(t, ("date",)), predictions, labels, spark.conf.get("spark.sql.session.timeZone"))
+
+
+def _nearest_centroid(t: Tables, labels: list[str], cents: list[list[float]]) -> DataFrame:
     idx, d2 = cluster.nearest_centre("vector", cents)
     names = F.array(*[F.lit(x) for x in labels])
     return C.current_vectors(t).select(
@@ -507,6 +510,21 @@ def pseudo_label(spark: SparkSession, root: str) -> DataFrame:
     return stored
 
 
+def labelling_queue(spark: SparkSession, root: str) -> DataFrame:
+    """The unlabelled pool, least certain articles first, for people to label next."""
+    pool = runs.scored_pool(spark, _t(spark, root), runs.seed_classifier(spark, root)).drop("text")
+    return global_position(pool, [F.col("probability").asc(), F.col("id").asc()], "place").select(
+        "id", "combined", "predicted", "probability", F.col("place").cast("bigint")
+    )
+
+
+def pseudo_label_thresholds(spark: SparkSession, root: str) -> DataFrame:
+    """Pool rows that each confidence threshold would label, with the precision on held-out labelled rows."""
+    run = runs.seed_classifier(spark, root)
+    gold = _gold_predictions(spark, root, run).where(F.col("split") == "test")
+    return metrics.confidence_thresholds(runs.scored_pool(spark, _t(spark, root), run), gold)
+
+
 def self_train(spark: SparkSession, root: str) -> DataFrame:
     """Whole self-training run; held-out labelled rows with the final model's predictions."""
     run = runs.self_training(spark, root)
@@ -551,7 +569,6 @@ def score_new_articles(spark: SparkSession, root: str) -> DataFrame:
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     """Vocabulary terms of the final model ranked by summed per-class importance."""
     from newsprism.operators.classify import feature_importance as importances
-    from newsprism.operators.windows import global_position
 
     run = runs.self_training(spark, root)
     vocab, model = runs.load_classifier(spark, run.final)

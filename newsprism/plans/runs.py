@@ -94,6 +94,22 @@ def assign_with_saved(spark: SparkSession, run: ClusteringRun, rows: DataFrame,
     return cluster.assign(z, centres, labels, in_col="z")
 
 
+def assigned_gold(spark: SparkSession, t: Tables, run: ClusteringRun) -> DataFrame:
+    """Labelled articles with a current vector and a valid target, each in the cluster of its nearest saved centre."""
+    rows = C.gold_vectors(t).where(F.col("target").isin(list(curate.LABELS)))
+    return materialize(assign_with_saved(spark, run, rows.select("id", "target", "vector")).select("id", "target", "cluster"))
+
+
+def cluster_themes(spark: SparkSession, run: ClusteringRun, assigned: DataFrame) -> DataFrame:
+    """Theme, votes and labelled members of every saved centre, also of those without labelled members."""
+    labels, _ = cluster.KMeansFit.load_centres(spark, run.centres_path)
+    centres = spark.createDataFrame([(int(label),) for label in labels], "cluster INT")
+    named = cluster.majority_label(assigned, assigned, curate.LABELS)
+    return centres.join(named, "cluster", "left").select(
+        "cluster", "theme", F.coalesce("votes", F.lit(0)).alias("votes"), F.coalesce("labelled", F.lit(0)).alias("labelled")
+    )
+
+
 def seed_classifier(spark: SparkSession, root: str) -> ClassifierRun:
     """TF-IDF and boosted trees fitted on the training split of the valid labelled rows."""
     key = (root, "seed")
@@ -146,15 +162,21 @@ def unlabelled_pool(t: Tables) -> DataFrame:
     return C.with_combined(pool).where(F.col("combined").isNotNull()).select("id", "title", "content", "combined")
 
 
-def pseudo_labels(spark: SparkSession, t: Tables, seed_run: ClassifierRun,
-                  threshold: float = PSEUDO_LABEL_THRESHOLD) -> DataFrame:
-    """Pool rows the seed model labels with top probability at least ``threshold``."""
+def scored_pool(spark: SparkSession, t: Tables, seed_run: ClassifierRun) -> DataFrame:
+    """Every pool row with the seed model's most probable label: (id, combined, predicted, probability, text).
+
+    Stored, so that a filter on the probability does not run the text functions a second time.
+    """
     pool = unlabelled_pool(t)
     texts = C.preprocessed(t, pool.select("id", "title", "content"))
-    # Stored before the filter, which would otherwise run the text functions a second time.
-    scored = materialize(score(spark, seed_run, pool.select("id", "combined").join(texts, "id")).select(
+    return materialize(score(spark, seed_run, pool.select("id", "combined").join(texts, "id")).select(
         "id", "combined", "predicted", "probability", "text"))
-    return scored.where(F.col("probability") >= threshold).select(
+
+
+def pseudo_labels(spark: SparkSession, t: Tables, seed_run: ClassifierRun,
+                  threshold: float = PSEUDO_LABEL_THRESHOLD) -> DataFrame:
+    """Pool rows the seed model labels with top probability at least ``threshold``."""
+    return scored_pool(spark, t, seed_run).where(F.col("probability") >= threshold).select(
         "id", "combined", F.col("predicted").alias("target"), "probability", "text"
     )
 
