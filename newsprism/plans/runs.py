@@ -1,8 +1,8 @@
 """Fitted runs shared by several reports: clusterings and classifiers.
 
 A fit is expensive and many reports read the same one (samples, names,
-silhouettes, evaluations).  Each fit is run once per input folder and
-Python process, its state saved under a fresh folder of the workspace,
+silhouettes, evaluations).  Each fit is run once per state of the input
+folder and Python process, its state saved under a fresh folder of the workspace,
 and later reports reload it from there, as a separate scoring job would.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from newsprism.operators import classify, cluster, curate
 from newsprism.operators.features import Projection, Scaler, fit_pca, fit_scaler
 from newsprism.plans import corpus as C
-from newsprism.sources.tables import Tables
+from newsprism.sources.tables import Tables, folder_state
 from newsprism.workspace import fresh_dir, materialize
 
 KMEANS_K = 4
@@ -44,13 +44,13 @@ class ClassifierRun:
     model_path: str
 
 
-_CLUSTERINGS: dict[tuple[str, bool], ClusteringRun] = {}
-_CLASSIFIERS: dict[tuple[str, str], ClassifierRun] = {}
+_CLUSTERINGS: dict[tuple, ClusteringRun] = {}
+_CLASSIFIERS: dict[tuple, ClassifierRun] = {}
 
 
 def clustering(spark: SparkSession, root: str, in_plane: bool = False) -> ClusteringRun:
     """Scaler, (projection,) best-of-30 k-means and its assignment, fitted once and saved."""
-    key = (root, in_plane)
+    key = (root, folder_state(spark, root), in_plane)
     if key in _CLUSTERINGS:
         return _CLUSTERINGS[key]
     t = Tables(spark, root)
@@ -112,7 +112,7 @@ def cluster_themes(spark: SparkSession, run: ClusteringRun, assigned: DataFrame)
 
 def seed_classifier(spark: SparkSession, root: str) -> ClassifierRun:
     """TF-IDF and boosted trees fitted on the training split of the valid labelled rows."""
-    key = (root, "seed")
+    key = (root, folder_state(spark, root))
     if key in _CLASSIFIERS:
         return _CLASSIFIERS[key]
     t = Tables(spark, root)
@@ -151,7 +151,7 @@ class SelfTrainingRun:
     pseudo_labels_path: str
 
 
-_SELF_TRAINING: dict[str, SelfTrainingRun] = {}
+_SELF_TRAINING: dict[tuple, SelfTrainingRun] = {}
 PSEUDO_LABEL_THRESHOLD = 0.8
 
 
@@ -183,8 +183,9 @@ def pseudo_labels(spark: SparkSession, t: Tables, seed_run: ClassifierRun,
 
 def self_training(spark: SparkSession, root: str) -> SelfTrainingRun:
     """Seed model, materialised pseudo-labels, then a fresh vocabulary and final model on them only."""
-    if root in _SELF_TRAINING:
-        return _SELF_TRAINING[root]
+    key = (root, folder_state(spark, root))
+    if key in _SELF_TRAINING:
+        return _SELF_TRAINING[key]
     t = Tables(spark, root)
     seed_run = seed_classifier(spark, root)
     folder = fresh_dir(spark, "self-training")
@@ -200,5 +201,5 @@ def self_training(spark: SparkSession, root: str) -> SelfTrainingRun:
     model.save(spark, f"{folder}/model")
     train.unpersist()
     run = SelfTrainingRun(seed_run, ClassifierRun(folder, f"{folder}/vocabulary", f"{folder}/model"), labels_path)
-    _SELF_TRAINING[root] = run
+    _SELF_TRAINING[key] = run
     return run

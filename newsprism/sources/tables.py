@@ -57,3 +57,14 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.root, name)
+
+
+def folder_state(spark: SparkSession, root: str) -> tuple[tuple[str, int, int], ...]:
+    """Name, bytes and time of change of everything in ``root``: equal as long as no table changes."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return tuple(sorted(
+        (entry.getPath().getName(), files.getContentSummary(entry.getPath()).getLength(), entry.getModificationTime())
+        for entry in files.listStatus(path)
+    ))
