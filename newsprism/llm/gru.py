@@ -22,7 +22,7 @@ Parameters = dict[str, np.ndarray]
 
 
 def new_parameters(words: int, seed: int) -> Parameters:
-    """Word 0 stands for words outside the vocabulary and word ``words - 1`` for the end of a text."""
+    """Word 0 stands for words outside the vocabulary."""
     rng = np.random.default_rng(seed)
     draw = lambda *shape, scale: rng.normal(0, scale, shape).astype(np.float32)
     width = WORD_WIDTH + CHAR_WIDTH
@@ -78,7 +78,8 @@ def forward(p: Parameters, gates: np.ndarray, windows: np.ndarray, live: np.ndar
     ``gates`` (2, words, 3 * STATE) holds each word's share of the gates in both directions,
     ``windows`` (WINDOW, windows) the words, ``live`` which of them belong to the text.  What
     the backward pass needs is appended to ``keep``.  Windows are the last axis of all states,
-    so that each step works on long rows.
+    so that each step works on long rows.  The direction that reads from the end starts at the
+    text's last word: what fills the places behind it has no effect.
     """
     steps, count = windows.shape
     state = np.zeros((2, STATE, count), gates.dtype)
@@ -100,6 +101,7 @@ def forward(p: Parameters, gates: np.ndarray, windows: np.ndarray, live: np.ndar
         state = state - fresh
         state *= update
         state += fresh
+        state[1] *= live[steps - 1 - t]
         states[t, :STATE], states[steps - 1 - t, STATE:] = state
     weight = np.where(live, np.einsum("h,thb->tb", p["attend"], states), np.float32(-1e9))
     weight = np.exp(weight - weight.max(0))
@@ -128,6 +130,7 @@ def gradients(p: Parameters, vectors: np.ndarray, windows: np.ndarray, live: np.
         state, update, reset, fresh, past = keep[t]
         carried[0] += by_state[t, :STATE]
         carried[1] += by_state[steps - 1 - t, STATE:]
+        carried[1] *= live[steps - 1 - t]
         by_fresh = carried * (1 - update) * (1 - fresh**2)
         by_update = carried * (state - fresh) * update * (1 - update)
         by_reset = by_fresh * past * reset * (1 - reset)

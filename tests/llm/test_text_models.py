@@ -118,6 +118,15 @@ def test_toxicity_of_texts_not_seen():
     assert model.scores([" ".join(texts) for texts in ([x for x, t in zip(texts, toxic) if not t], texts)]).round().tolist() == [0, 1]
 
 
+def test_toxicity_does_not_depend_on_the_texts_before():
+    texts, toxic = _labelled(300)
+    model = fit(texts, toxic)
+    short = [" ".join(text.split()[:n]) for n, text in zip(range(1, 60), texts)]
+    alone = [model.scores([text])[0] for text in short]
+    for first in ("grubol grubix", texts[0]):
+        assert np.allclose(model.scores([first, *short])[1:], alone, rtol=1e-4, atol=1e-7)
+
+
 def test_toxicity_of_odd_tables(spark):
     texts, toxic = _labelled(60)
     docs = spark.createDataFrame([*enumerate(texts), (90, None), (91, ""), (None, "x"), (3, texts[3])], "doc_id long, text string").selectExpr("*", "1 toxic", "2 score")
