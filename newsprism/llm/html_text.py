@@ -3,7 +3,8 @@
 Each paragraph passes points for its length and commas to the containers around it, fewer to those
 further out, and a container's points are discounted by the share of its text that stands in
 links.  The best container is kept with those siblings that also hold text; menus, adverts,
-comments and the like are left out before.
+comments and the like are left out before.  What an element is called does not settle that alone:
+one that the main text stands in is its wrapper, whatever its name.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from math import prod
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -29,7 +31,9 @@ _HIDDEN = re.compile(r"""\shidden(?=[\s/=>]|$)|aria-hidden\s*=\s*["']?true|displ
 #: Elements whose content is not markup.
 RAW = frozenset("script style textarea title xmp noembed noframes iframe".split())
 #: Elements that are never main text.
-DROPPED = RAW | frozenset("nav header footer aside form noscript template menu button select dialog svg math object canvas audio video head".split())
+UNREAD = RAW | frozenset("noscript template button select dialog svg math object canvas audio video".split())
+#: Elements that surround the main text, unless it stands in them.
+DROPPED = UNREAD | frozenset("nav header footer aside form menu head".split())
 #: Elements without content.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that end a block of text where they begin and end.
@@ -46,6 +50,11 @@ _WHOLE = frozenset({"article", "main"})
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption caption td th summary address".split())
 #: Share of links in the text of a sibling that is kept.
 MAX_LINKED = 0.3
+#: What the points of a region are multiplied by in an article or main element, in an element named as surrounding
+#: the main text, among readers' replies, and in ``PARTS``, which hold main text only as articles.
+IN_WHOLE, IN_AROUND, IN_REPLIES, IN_PART = 10.0, 0.25, 0.1, 0.0
+PARTS = frozenset("nav header footer aside menu".split())
+REPLIES = frozenset("comment comments disqus respond replies".split())
 #: Words in a class, id or role that mark what surrounds the main text.
 AROUND = frozenset(
     "ad ads advert adverts advertisement advertising adsense banner sponsor sponsored promo promotion nav navbar navigation menu breadcrumb breadcrumbs header masthead footer sidebar aside widget related recommended "
@@ -56,22 +65,27 @@ AROUND = frozenset(
 
 @dataclass(eq=False)
 class Node:
-    """An element that can hold blocks; ``parts`` are its blocks of text and child nodes in page order."""
+    """An element that can hold blocks; ``parts`` are its blocks of text and child nodes in page order.
+
+    ``around`` says by which words it surrounds the main text; an element that has any is left out.
+    """
 
     tag: str
     parent: Node | None = None
-    dropped: bool = False
+    around: frozenset[str] = frozenset()
+    unread: bool = False
     parts: list = field(default_factory=list)
     points: float = 0.0
     chars: int = 0
     linked: int = 0
 
 
-def _surrounds(attributes: str) -> bool:
+def _around(attributes: str) -> frozenset[str]:
     if not attributes or attributes.isspace():
-        return False
+        return frozenset()
     names = _BESIDE.sub(" ", " ".join(x.strip("\"'") for x in _NAMED.findall(attributes)))
-    return not AROUND.isdisjoint(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower())) or bool(_HIDDEN.search(attributes))
+    found = AROUND.intersection(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower()))
+    return found | {"hidden"} if _HIDDEN.search(attributes) else found
 
 
 def parse(html: str) -> Node:
@@ -105,7 +119,7 @@ def parse(html: str) -> Node:
         tag = (match[2] or "").lower()
         if not tag:
             if match[0][0] != "<" or match[0] == "<":
-                if not node.dropped:
+                if not node.unread:
                     text.append(unescape(match[0]) if "&" in match[0] else match[0])
                     linked += len(match[0]) if link else 0
         elif match[1]:
@@ -131,20 +145,71 @@ def parse(html: str) -> Node:
                 close(("p",), SCOPES)
             if tag in CLOSES:
                 close(CLOSES[tag], SCOPES - set(CLOSES[tag]))
-            child = Node(tag, node, node.dropped or tag in DROPPED or (tag not in _WHOLE and _surrounds(match[3])))
+            around = frozenset({tag}) if tag in DROPPED else frozenset()
+            child = Node(tag, node, around if tag in _WHOLE else around | _around(match[3]), node.unread or tag in UNREAD)
             node.parts.append(child)
             node = child
     flush()
     return root
 
 
+def _points(node: Node) -> float:
+    """For the blocks of text that stand in the node itself."""
+    return sum(1 + x.count(",") + min(len(x) / 100, 3) for x in node.parts if isinstance(x, str))
+
+
+def _keep_wrappers(root: Node) -> None:
+    """Clear ``around`` of the elements that the main text stands in.
+
+    Articles, main elements and those with ``around`` part the page into regions, and the one with
+    the most points has the main text.  Where that is one of several boxes named alike, as page
+    builders make them, the name says nothing about the others either.
+    """
+    # By its outermost node, each region's points, characters, linked characters and weight.
+    regions = {root: [0.0, 0, 0, 1.0]}
+    waiting: list[tuple[Node, Node, frozenset[float]]] = [(root, root, frozenset())]
+    while waiting:
+        node, outermost, weights = waiting.pop()
+        if node.around or node.tag in _WHOLE:
+            outermost = node
+            if node.tag in _WHOLE:
+                weights = weights - {IN_PART} | {IN_WHOLE}
+            if node.around:
+                weights |= {IN_AROUND}
+                weights |= {IN_PART} if node.tag in PARTS else set()
+                weights |= {IN_REPLIES} if node.around & REPLIES else set()
+            # An article that nothing surrounds is the page's main text even if it is empty.
+            regions[node] = [float(weights == {IN_WHOLE}), 0, 0, prod(weights)]
+        region = regions[outermost]
+        region[0] += _points(node)
+        region[1] += node.chars
+        region[2] += node.linked
+        waiting += [(x, outermost, weights) for x in reversed(node.parts) if isinstance(x, Node)]
+    score = lambda points, chars, linked, weight: points * weight * (1 - linked / max(1, chars))
+    node = max(regions, key=lambda x: score(*regions[x]))
+    while node and not node.around:
+        node = node.parent
+    if not node:
+        return
+    box, names = node, node.around
+    while node:
+        node.around = frozenset()
+        node = node.parent
+    others = [root]
+    while others:
+        node = others.pop()
+        if node.around <= names:
+            node.around = frozenset()
+        others += [x for x in node.parts if isinstance(x, Node) and x is not box]
+
+
 def _descend(root: Node) -> Iterator[Node]:
-    """The nodes that are not dropped, in page order."""
+    """The nodes that are not left out, in page order."""
     waiting = [root]
     while waiting:
         node = waiting.pop()
         yield node
-        waiting += [x for x in reversed(node.parts) if isinstance(x, Node) and not x.dropped]
+        waiting += [x for x in reversed(node.parts) if isinstance(x, Node) and not x.around]
 
 
 def _text(nodes: list[Node]) -> list[str]:
@@ -153,7 +218,7 @@ def _text(nodes: list[Node]) -> list[str]:
         part = waiting.pop()
         if isinstance(part, str):
             blocks.append(part)
-        elif not part.dropped:
+        elif not part.around:
             waiting += reversed(part.parts)
     return blocks
 
@@ -161,12 +226,11 @@ def _text(nodes: list[Node]) -> list[str]:
 def main_text(html: str | None) -> str:
     """The blocks of the page's main text, with an empty line between them."""
     root = parse(html or "")
+    _keep_wrappers(root)
     nodes = list(_descend(root))
     for node in nodes:
-        blocks = [x for x in node.parts if isinstance(x, str)]
-        if not blocks:
+        if not (points := _points(node)):
             continue
-        points = sum(1 + x.count(",") + min(len(x) / 100, 3) for x in blocks)
         holder, share = (node.parent if node.tag in PARAGRAPHS else node), 1.0
         while holder and share > 0.05:
             holder.points += points * share

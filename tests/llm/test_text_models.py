@@ -48,6 +48,28 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+ARTICLE = "<h1>Birds</h1><p>Many quiet birds, old and young, sing near the river.</p><p>Then, at night, they sleep.</p>"
+BESIDE = '<nav><a href=/>Home</a> menu</nav><div class="sidebar"><p>Side, text</p></div><div id="comments"><p>First, great, thanks, all</p></div><footer>&copy; x</footer>'
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<div class="layout sidebar-right"><article>{ARTICLE}</article>{BESIDE}</div>',
+        f'<div id="page" class="fixed-header">{ARTICLE}{BESIDE}</div>',
+        f'<form action="/"><div class="search-page"><main>{ARTICLE}</main>{BESIDE}</div></form>',
+        f'<div class="text">{ARTICLE}</div><div id="comments">{"<p>No, no, no, never, I say</p>" * 9}</div>',
+        f'<div><div class="widget"><h1>Birds</h1><p>Many quiet birds, old and young, sing near the river.</p></div><div class="widget"><p>Then, at night, they sleep.</p></div><div class="widget menu">x</div></div>',
+    ],
+)
+def test_wrappers_of_the_main_text_stay_whatever_their_name(page):
+    assert main_text(f"<html><body>{page}</body></html>") == "Birds\n\nMany quiet birds, old and young, sing near the river.\n\nThen, at night, they sleep."
+
+
+def test_pages_without_main_text_have_none():
+    assert main_text(f'<article></article><div class="ad"><p>Buy, buy, buy</p></div>{BESIDE}') == ""
+
+
 def test_pages_keep_their_columns(spark):
     rows = spark.createDataFrame([(1, PAGE, "old"), (1, PAGE, "old"), (None, None, None)], "page_id long, html string, text string")
     assert sorted(r.n_chars for r in page_texts(rows).collect()) == [0, 61, 61]
