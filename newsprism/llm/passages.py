@@ -20,10 +20,11 @@ from newsprism.llm.common import stored, with_package
 
 #: A cut has the smallest hash among this many word starts on either side: chunks have as many words or more, about twice as many on average.
 REACH = 3
-#: Repeated runs shorter than this stay, as licence lines, greetings and set phrases do.
-MIN_WORDS = 15
+#: Repeated runs with fewer words and fewer bytes than this stay, as licence lines, greetings and set phrases do.
+#: The bytes count where white space does not part words, as in Chinese or Thai; 15 parted words rarely have as many.
+MIN_WORDS, MIN_BYTES = 15, 240
 #: In a run of this many bytes without white space, any character may start a chunk.
-LONG_WORD = 256
+LONG_WORD = 64
 
 #: One random 16-bit number for each byte value.  A shift by one bit for each byte makes the hash forget all but the last 16.
 _GEAR = np.random.default_rng(20).integers(0, 1 << 16, 256, np.uint16)
@@ -38,52 +39,52 @@ def _gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def chunk_starts(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """(byte offsets of the chunks, number of words in each); nothing for a text without words."""
+def chunk_starts(text: bytes) -> np.ndarray:
+    """The byte offsets of the chunks; none for a text without words."""
     data = np.frombuffer(text, np.uint8)
     space = _IS_SPACE[data]
     words = np.flatnonzero(~space & np.concatenate([[True], space[:-1]])) if len(data) else np.empty(0, np.int64)
     if not len(words):
-        return words, words
+        return words
     places = words
     if np.diff(words, append=len(data)).max() > LONG_WORD:
-        # Character starts far from the last white space; one in 32 keeps chunks as long as elsewhere.
+        # Character starts far from the last white space; one in 8 keeps chunks about as long as elsewhere.
         since = np.arange(len(data)) - np.maximum.accumulate(np.where(space, np.arange(len(data)), 0))
         inside = (since > LONG_WORD) & ~space & (data & 0xC0 != 0x80)
-        places = np.union1d(words, np.flatnonzero(inside & (_gear_hashes(data) >> 11 == 0)))
+        places = np.union1d(words, np.flatnonzero(inside & (_gear_hashes(data) >> 13 == 0)))
     before = _gear_hashes(data)[np.maximum(places - 1, 0)].astype(np.int64)
     padded = np.pad(before, REACH, constant_values=1 << 16)
     lowest = np.ones(len(places), bool)
     for i in range(REACH):
         lowest &= (before < padded[i : i + len(before)]) & (before <= padded[REACH + i + 1 : REACH + i + 1 + len(before)])
     lowest[0] = True
-    starts = places[lowest]
-    return starts, np.diff(np.searchsorted(words, starts), append=len(words))
+    return places[lowest]
 
 
 def chunk_digests(text: bytes) -> list[int]:
     """The digest of each chunk, without the white space at its end."""
-    starts, _ = chunk_starts(text)
+    starts = chunk_starts(text)
     ends = [*starts[1:].tolist(), len(text)]
     return [xxhash.xxh3_64_intdigest(text[i:j].rstrip()) - (1 << 63) for i, j in zip(starts.tolist(), ends)]
 
 
 def without_repeats(text: bytes, repeated: np.ndarray) -> tuple[bytes, int]:
-    """The text without its runs of ``repeated`` chunks that have ``MIN_WORDS`` words or more, and the words removed.
+    """The text without its runs of ``repeated`` chunks that have ``MIN_WORDS`` words or ``MIN_BYTES`` bytes, and the words removed.
 
-    ``repeated`` holds the places of the chunks that an earlier document has.
+    ``repeated`` holds the places of the chunks that an earlier document has.  A part of a long
+    unspaced stretch counts as one word removed.
     """
-    starts, words = chunk_starts(text)
+    starts = chunk_starts(text)
     flags = np.zeros(len(starts) + 2, np.int8)
     flags[repeated + 1] = 1
     edges = np.flatnonzero(np.diff(flags))
-    total = np.concatenate([[0], np.cumsum(words)])
     kept, at, removed = [], 0, 0
     ends = np.append(starts, len(text))
     for first, last in zip(edges[::2].tolist(), edges[1::2].tolist()):
-        if total[last] - total[first] >= MIN_WORDS:
+        words = text[ends[first] : ends[last]].split()
+        if len(words) >= MIN_WORDS or sum(map(len, words)) >= MIN_BYTES:
             kept.append(text[at : ends[first]])
-            at, removed = int(ends[last]), removed + int(total[last] - total[first])
+            at, removed = int(ends[last]), removed + len(words)
     return b"".join([*kept, text[at:]]), removed
 
 
@@ -111,7 +112,7 @@ def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the passages that a document with a smaller id holds, and with ``n_removed`` words.
 
-    A passage goes if its chunks in a row have ``MIN_WORDS`` words or more; a few words at either
+    A passage goes if its chunks in a row have ``MIN_WORDS`` words or ``MIN_BYTES`` bytes; a few words at either
     end, which share a chunk with other text, can stay.  A document that only repeats others ends
     with an empty text.  Null texts stay null.  Rows that share an id count as one document and
     keep what they share; rows without an id are left as they are and are no source for others.

@@ -12,7 +12,7 @@ import xxhash
 from tokenizers import Tokenizer
 
 from newsprism.llm.packing import pack, packing_plan
-from newsprism.llm.passages import remove_repeated_passages
+from newsprism.llm.passages import chunk_digests, remove_repeated_passages, without_repeats
 from newsprism.llm.pseudonyms import Pseudonyms, pseudonymise
 from newsprism.llm.quality import quality_verdicts
 from newsprism.llm.queries import tokenizer_ranks
@@ -159,6 +159,19 @@ def test_repeated_passages_go_and_other_text_stays(spark, docs, none):
     assert remove_repeated_passages(none).collect() == []
 
 
+def test_repeated_passages_without_spaces_go():
+    rng = np.random.default_rng(6)
+    # Random Chinese characters, made up for the test.
+    text = lambda n: "".join(map(chr, rng.integers(0x4E00, 0x9FA5, n)))
+    passage, lines = text(600), "\n".join(text(20) for _ in range(12))
+    documents = [text(150) + passage + text(90), text(200) + passage + text(80), lines, lines]
+    digests = [chunk_digests(x.encode()) for x in documents]
+    cut = lambda i, earlier: without_repeats(documents[i].encode(), np.flatnonzero(np.isin(digests[i], digests[earlier])))
+    left, removed = cut(1, 0)
+    assert 280 <= len(left.decode()) < 500 and left.decode()[:200] == documents[1][:200] and removed == 1
+    assert cut(3, 2) == (b"", 12)
+
+
 def test_pseudonyms_keep_format_and_links(docs, none):
     names = Pseudonyms(b"a key for this test")
     # All numbers and addresses here are made up for the test.
