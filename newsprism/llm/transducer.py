@@ -25,7 +25,7 @@ from sentencepiece import sentencepiece_model_pb2
 from newsprism.llm.common import with_package
 
 MARK = "▁"
-#: Words that a worker remembers before it starts anew.
+#: Words that a worker remembers before it starts anew; a text with more is remembered until the next.
 REMEMBERED = 800_000
 _UNIGRAM, _BPE = 1, 2
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
@@ -159,11 +159,12 @@ class Transducer:
             return np.frombuffer(self._path(text.replace(" ", MARK)), np.int32)
         words = re.findall("[^ ]+| +[^ ]*", text) if "  " in text or text[0] != " " else [f" {word}" for word in text[1:].split(" ")]
         known = self._known
-        for word in set(words).difference(known):
-            if len(known) > REMEMBERED:
-                known.clear()
-                self._pairs.clear()
-                return self.encode(text[len(self._prefix) :])
+        new = set(words).difference(known)
+        if known and len(known) + len(new) > REMEMBERED:
+            known.clear()
+            self._pairs.clear()
+            new = set(words)
+        for word in new:
             known[word] = self._path(word.replace(" ", MARK))
         return np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32)
 

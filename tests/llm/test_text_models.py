@@ -7,7 +7,7 @@ import pytest
 import sentencepiece
 from sentencepiece import sentencepiece_model_pb2
 
-from newsprism.llm import gru
+from newsprism.llm import gru, transducer
 from newsprism.llm.components import components
 from newsprism.llm.html_text import main_text, page_texts
 from newsprism.llm.queries import tokenizer_file
@@ -86,6 +86,14 @@ def test_pieces_equal_the_library_and_decode_to_the_text(spark):
     assert {(r.doc_id, tuple(r.ids), r.decoded) for r in found} == {(1, tuple(library.encode("a b")), "a b"), (None, (), "")}
 
 
+def test_texts_with_more_words_than_are_remembered(monkeypatch):
+    monkeypatch.setattr(transducer, "REMEMBERED", 5)
+    model = tokenizer_file("piece_bpe_32k.model")
+    library, own = sentencepiece.SentencePieceProcessor(model_proto=model), Transducer(model)
+    for text in ("one two three", "a b c d e f g h i j k l", "one two three four", "a b"):
+        assert own.encode(text).tolist() == library.encode(text)
+
+
 def test_unigram_path_is_the_cheapest():
     proto = sentencepiece_model_pb2.ModelProto()
     for text, score, kind in [("<unk>", 0, 2), ("▁", -3, 1), ("▁a", -2, 1), ("a", -2.5, 1), ("b", -2.6, 1), ("ab", -4, 1), ("ba", -3.9, 1), ("bab", -7, 1)]:
