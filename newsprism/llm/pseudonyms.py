@@ -40,6 +40,18 @@ _NUMBERS = re.compile(
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}")
 _SECRET = re.compile(r"(?i)(?:token|password|passwd|secret|api[_-]?key|access[_-]?key)[\"']?\s*[:=]\s*[\"']?([A-Za-z0-9+/_\-]{8,})")
 
+#: Characters of an IBAN by country.
+_IBAN_SIZES = {
+    country: size
+    for size, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+        24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
+#: Where another IBAN may begin inside what looks like one.
+_NEXT_IBAN = re.compile(r" (?=[A-Z]{2}[0-9]{2})")
+
 _DIGITS = "0123456789"
 _ALPHABETS = [_DIGITS, "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]
 _ALPHABET_OF = {c: a for a in _ALPHABETS for c in a}
@@ -105,6 +117,29 @@ class Pseudonyms:
         marks = iter(plain[:2] + f"{98 - _mod97(body + plain[:2] + '00'):02d}" + body)
         return "".join(c if c == " " else next(marks) for c in text)
 
+    def _leading_iban(self, text: str) -> tuple[str, str | None]:
+        """The IBAN that ``text`` begins with, and its replacement; words and numbers can follow it."""
+        starts = [text[:end] for end in (len(text), *(i for i, c in enumerate(text) if c == " "))]
+        size = _IBAN_SIZES.get(text[:2])
+        for start in sorted(starts, key=lambda x: (len(x.replace(" ", "")) != size, -len(x))):
+            if new := self.iban(start):
+                return start, new
+        return text, None
+
+    def _numbers(self, text: str) -> tuple[str, int]:
+        """The text with its numbers, dates and network addresses replaced, and how many those were."""
+        parts, done, at, count = [], 0, 0, 0
+        while match := _NUMBERS.search(text, at):
+            kind, found = match.lastgroup, match[0]
+            found, new = self._leading_iban(found) if kind == "iban" else (found, getattr(self, kind)(found))
+            at = match.start() + len(found)
+            if new is not None:
+                parts += text[done : match.start()], new
+                done, count = at, count + 1
+            elif kind == "iban" and (later := _NEXT_IBAN.search(text, match.start(), at)):
+                at = later.end()
+        return "".join([*parts, text[done:]]), count
+
     def ssn(self, text: str) -> str | None:
         area, group, serial = text.split("-")
         return None if area in ("000", "666") or area[0] == "9" or group == "00" or serial == "0000" else _refill(text, self._digits(area + group + serial, "ssn"))
@@ -140,12 +175,6 @@ class Pseudonyms:
         """The text with its personal data replaced, and how many values that were."""
         count = 0
 
-        def swap(match: re.Match) -> str:
-            nonlocal count
-            new = getattr(self, match.lastgroup)(match[0])
-            count += new is not None
-            return match[0] if new is None else new
-
         def hide(match: re.Match) -> str:
             nonlocal count
             count += 1
@@ -159,7 +188,8 @@ class Pseudonyms:
         if "=" in text or ":" in text:
             text = _SECRET.sub(hide, text)
         if _NUMERIC.search(text):
-            text = _NUMBERS.sub(swap, text)
+            text, numbers = self._numbers(text)
+            count += numbers
         if "@" in text:
             text = _EMAIL.sub(address, text)
         return text, count

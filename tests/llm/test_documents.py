@@ -172,6 +172,18 @@ def test_repeated_passages_without_spaces_go():
     assert cut(3, 2) == (b"", 12)
 
 
+def test_ibans_end_where_their_check_does():
+    names = Pseudonyms(b"a key for this test")
+    # All numbers here are made up for the test or published examples.
+    for iban, after in [("ES91 2100 0418 4502 0005 1332", " EUR 50"), ("ES9121000418450200051332", " BIC CAIX"), ("AT61 1904 3002 3457 3201", " EUR"), ("AT61 1904 3002 3457 3201", " 2024 A")]:
+        new, count = names.replace(f"to {iban}{after}")
+        assert count == 1 and new == f"to {names.iban(iban)}{after}" and iban not in new
+    two = "AT61 1904 3002 3457 3201 ES91 2100 0418 4502 0005 1332"
+    assert names.replace(two) == (f"{names.iban(two[:24])} {names.iban(two[25:])}", 2)
+    assert names.replace(f"NR42 {two[:24]}") == (f"NR42 {names.iban(two[:24])}", 1)
+    assert names.replace("AT61 1904 3002 3457 3202 EUR") == ("AT61 1904 3002 3457 3202 EUR", 0)
+
+
 def test_pseudonyms_keep_format_and_links(docs, none):
     names = Pseudonyms(b"a key for this test")
     # All numbers and addresses here are made up for the test.
