@@ -11,6 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsprism.llm.compression import score_quality
 from newsprism.llm.html_text import page_texts
 from newsprism.llm.packing import pack
 from newsprism.llm.passages import remove_repeated_passages
@@ -21,6 +22,7 @@ from newsprism.llm.simhash import near_duplicates
 from newsprism.llm.toxicity import score_toxicity
 from newsprism.llm.transducer import encode_and_decode
 from newsprism.llm.vector_search import nearest_by_inner_product
+from newsprism.llm.whitening import whiten
 from newsprism.sources.tables import read_table
 
 
@@ -55,6 +57,11 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     return score_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
 
 
+def document_quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality score of every document, by how well good and bad labelled texts help to compress it."""
+    return score_quality(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"), threshold=0.3)
+
+
 def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """SentencePiece ids of every document, and the text decoded from them."""
     return encode_and_decode(read_table(spark, sf_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
@@ -75,6 +82,12 @@ def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     return remove_repeated_passages(read_table(spark, sf_dir, "documents")).select("doc_id", "text", "n_removed")
 
 
+def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The first 16 whitened components of every embedding vector.  A deviation beyond BIGINT is null."""
+    rows = whiten(read_table(spark, sf_dir, "embeddings"), components=16, scale=64, offset=1_000_000)
+    return rows.withColumn("deviation", F.expr("try_cast(deviation AS BIGINT)"))
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     """A tokeniser's file in ``folder``, by default the one that TOKENIZER_DIR names."""
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
