@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsprism.operators import classify, cluster, curate
+from newsprism.operators.boosting import BoostedTrees, fit_boosted_trees
 from newsprism.operators.features import Projection, Scaler, fit_pca, fit_scaler
 from newsprism.plans import corpus as C
 from newsprism.sources.tables import Tables, folder_state
@@ -122,8 +123,7 @@ def seed_classifier(spark: SparkSession, root: str) -> ClassifierRun:
     train = classify.fit_sample(texts.join(split, "gold_id").where(F.col("split") == "train")).persist()
     labels = list(curate.LABELS)
     vocab = classify.fit_tfidf(train)
-    feats = classify.featurize(vocab, train)
-    model = classify.fit_one_vs_rest(feats, labels, classify.SEED_MODEL)
+    [model] = fit_boosted_trees([classify.featurize(vocab, train)], labels, classify.SEED_MODEL, key="gold_id")
     vocab.write().save(f"{folder}/vocabulary")
     model.save(spark, f"{folder}/model")
     train.unpersist()
@@ -135,7 +135,7 @@ def seed_classifier(spark: SparkSession, root: str) -> ClassifierRun:
 def load_classifier(spark: SparkSession, run: ClassifierRun):
     from pyspark.ml import PipelineModel
 
-    return PipelineModel.load(run.vocabulary_path), classify.OneVsRestBoost.load(spark, run.model_path)
+    return PipelineModel.load(run.vocabulary_path), BoostedTrees.load(spark, run.model_path)
 
 
 def score(spark: SparkSession, run: ClassifierRun, texts: DataFrame) -> DataFrame:
@@ -196,7 +196,7 @@ def self_training(spark: SparkSession, root: str) -> SelfTrainingRun:
     train = classify.fit_sample(split.select("id", "target", "text")).persist()
     labels = list(curate.LABELS)
     vocab = classify.fit_tfidf(train)
-    model = classify.fit_one_vs_rest(classify.featurize(vocab, train), labels, classify.FINAL_MODEL)
+    [model] = fit_boosted_trees([classify.featurize(vocab, train)], labels, classify.FINAL_MODEL)
     vocab.write().save(f"{folder}/vocabulary")
     model.save(spark, f"{folder}/model")
     train.unpersist()
