@@ -20,6 +20,7 @@ from newsprism.operators.features import Projection, Scaler
 from newsprism.plans import corpus as C
 from newsprism.plans import runs
 from newsprism.sources import vectors
+from newsprism.sources.large_csv import read_large_csv
 from newsprism.sources.sinks import append_new, path_exists
 from newsprism.sources.tables import Tables
 from newsprism.workspace import fresh_dir, materialize
@@ -132,6 +133,17 @@ def refresh_embeddings(spark: SparkSession, t: Tables, embedder: Callable[[list[
     return rows
 
 
+def import_embedded_articles(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Load one CSV file of articles with their vectors into a typed table at ``out``: the vectors were paid for once.
+
+    The file has the columns title, content, target, combined, n_tokens and embedding (list text).
+    """
+    rows = read_large_csv(spark, path, ["title", "content", "target", "combined", "n_tokens", "embedding"])
+    typed = rows.withColumn("n_tokens", F.col("n_tokens").cast("bigint")).withColumn("embedding", vectors.parse_vector_text("embedding"))
+    typed.write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
 def pending_embeddings(t: Tables) -> DataFrame:
     """Budgeted articles whose current version has no usable vector, with the last error seen."""
     budgeted = _budgeted(t)

@@ -22,12 +22,20 @@ POSTS = "array<struct<id: bigint, title: struct<rendered: string>, acf: struct<c
 Fetcher = Callable[[DataFrame], DataFrame]
 
 
-def page_fetcher(get: Callable[[int], tuple[int, int, str]]) -> Fetcher:
-    """``get`` gives a page's (page count, article count, JSON array of posts) or raises, which ends the crawl."""
+def page_fetcher(get: Callable[[int], tuple[int, int, str]], skip: type[Exception] | tuple = ()) -> Fetcher:
+    """``get`` gives a page's (page count, article count, JSON array of posts) or raises, which ends the crawl.
+
+    A page that raises one of the exceptions in ``skip`` gives no reply instead.
+    """
 
     def run(batches):
         for pages in batches:
-            replies = [(page, *get(page)) for page in pages["page_no"].tolist()]
+            replies = []
+            for page in pages["page_no"].tolist():
+                try:
+                    replies.append((page, *get(page)))
+                except skip:
+                    continue
             yield pd.DataFrame(replies, columns=["page_no", "total_pages", "total_items", "body"])
 
     return lambda pages: pages.mapInPandas(run, REPLY)
@@ -61,6 +69,50 @@ def crawl_feed(spark: SparkSession, fetch: Fetcher, table: str) -> DataFrame:
     return latest_crawl(spark, table)
 
 
+def catch_up_feed(spark: SparkSession, fetch: Fetcher, table: str) -> DataFrame:
+    """Add the articles that ``table`` lacks, asking only for page 1 and pages that hold missing ones; returns all articles.
+
+    The feed lists its newest articles first, so an article keeps its place when counted from the end of the list.  The places of the stored articles
+    thus tell which of today's pages are incomplete.  Pages that give no reply are left for the next run.  If all replied and articles are still missing, the list has changed
+    elsewhere, and the other pages are asked too.  ``run`` is the number of the run that received the article.  The pages that a run asked for are in the table's
+    log, ``_runs``; a run that is not in it has stored nothing.
+    """
+    run = 1 + (spark.read.parquet(f"{table}/_runs").agg(F.max("run")).first()[0] if path_exists(spark, f"{table}/_runs") else 0)
+    stored = _runs_before(spark, table, run)
+    first = materialize(fetch(spark.createDataFrame([(1,)], "page_no INT")))
+    head = first.select("total_pages", "total_items", F.size(F.from_json("body", POSTS)).alias("size")).first()
+    if head is None:
+        raise RuntimeError("the feed gave no first page")
+    place = F.col("total_items") - (F.col("page_no") - 1) * F.lit(head["size"]) - F.col("position")
+
+    def posts_of(replies: DataFrame) -> DataFrame:
+        posts = replies.select("page_no", "total_items", F.posexplode(F.from_json("body", POSTS)).alias("position", "post"))
+        return posts.select("post.id", F.col("post.title.rendered").alias("title"), F.col("post.acf.corpo").alias("content"), F.lit("").alias("target"), place.alias("from_end"))
+
+    pages = spark.range(2, max(2, head["total_pages"] + 1)).select(F.col("id").cast("int").alias("page_no"))
+    full = (F.floor((head["total_items"] - F.col("from_end")) / max(1, head["size"])) + 1).cast("int")
+    known = stored.select("from_end").distinct().groupBy(full.alias("page_no")).agg(F.count("*").alias("held"))
+    due = F.least(F.lit(head["size"]), F.lit(head["total_items"]) - (F.col("page_no") - 1) * head["size"])
+    wanted = materialize(pages.join(known, "page_no", "left").where(F.coalesce("held", F.lit(0)) < due).select("page_no"))
+    replies = materialize(first.unionByName(fetch(wanted)))
+    asked = wanted.unionByName(first.select("page_no"))
+    if replies.count() == asked.count() and stored.select("id").union(posts_of(replies).select("id")).distinct().count() < head["total_items"]:
+        others = pages.join(wanted, "page_no", "left_anti")
+        replies, asked = materialize(replies.unionByName(fetch(others))), asked.unionByName(others)
+    fresh = posts_of(replies).dropDuplicates(["id"]).join(stored.select("id"), "id", "left_anti")
+    fresh.select("id", "title", "content", "target", "from_end", F.lit(run).alias("run")).write.mode("overwrite").parquet(f"{table}/articles-{run}")
+    log = asked.join(replies.select("page_no", F.lit(True).alias("_came")), "page_no", "left")
+    log.select(F.lit(run).alias("run"), "page_no", F.col("_came").isNotNull().alias("arrived")).coalesce(1).write.mode("append").parquet(f"{table}/_runs")
+    return _runs_before(spark, table, run + 1).drop("from_end")
+
+
+def _runs_before(spark: SparkSession, table: str, run: int) -> DataFrame:
+    schema = "id BIGINT, title STRING, content STRING, target STRING, from_end BIGINT, run INT"
+    if run == 1:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{table}/articles-{n}" for n in range(1, run)])
+
+
 def latest_crawl(spark: SparkSession, table: str) -> DataFrame:
     """The articles of the newest complete crawl."""
     return spark.read.parquet(f"{table}/crawl={_latest(spark, table)}")

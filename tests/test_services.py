@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from newsprism.operators import cluster, metrics
 from newsprism.plans import jobs
-from newsprism.sources.crawl import crawl_feed, latest_crawl, page_fetcher
+from newsprism.sources.crawl import catch_up_feed, crawl_feed, latest_crawl, page_fetcher
 from newsprism.workspace import fresh_dir
 
 DAY = dt.datetime(2024, 1, 5)
@@ -122,3 +122,33 @@ def test_a_changed_table_changes_the_state_of_its_folder(spark):
     assert folder_state(spark, root) == before
     spark.range(3).write.mode("append").parquet(f"{root}/a.parquet")
     assert folder_state(spark, root) != before
+
+
+def test_catching_up_asks_only_for_incomplete_pages(spark):
+    table = fresh_dir(spark, "catch-up")
+    asked = lambda run: {(r.page_no, r.arrived) for r in spark.read.parquet(f"{table}/_runs").where(F.col("run") == run).collect()}
+
+    def site(newest, broken=(), size=3):
+        ids = list(range(newest, 0, -1))
+
+        def get(page):
+            if page in broken:
+                raise OSError("page unavailable")
+            return -(-newest // size), newest, json.dumps([{"id": i, "title": {"rendered": f"t{i}"}, "acf": None} for i in ids[(page - 1) * size : page * size]])
+
+        return page_fetcher(get, skip=OSError)
+
+    got = catch_up_feed(spark, site(14, broken=(3, 4, 5)), table)
+    assert {(r.id, r.run) for r in got.collect()} == {(i, 1) for i in range(9, 15)}
+    assert asked(1) == {(1, True), (2, True), (3, False), (4, False), (5, False)}
+    # Seven new articles push the stored six to places 8 to 13, on pages 3 to 5; only page 4 is complete.
+    got = catch_up_feed(spark, site(21), table)
+    assert {(r.id, r.title, r.content, r.target, r.run) for r in got.collect()} == {(i, f"t{i}", None, "", 1 if 9 <= i <= 14 else 2) for i in range(1, 22)}
+    assert asked(2) == {(page, True) for page in (1, 2, 3, 5, 6, 7)}
+    assert catch_up_feed(spark, site(21), table).count() == 21 and asked(3) == {(1, True)}
+    with pytest.raises(RuntimeError, match="no first page"):
+        catch_up_feed(spark, site(21, broken=(1,)), table)
+
+
+def test_catching_up_with_an_empty_feed(spark):
+    assert catch_up_feed(spark, _site([[]], 0), fresh_dir(spark, "catch-up")).count() == 0
