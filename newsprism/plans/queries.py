@@ -15,6 +15,8 @@ from newsprism.operators import cluster, curate, metrics, profile
 from newsprism.operators.features import Projection, Scaler, fit_pca, squared_distance
 from newsprism.operators.features import l2_normalize as unit_length
 from newsprism.operators.features import tfidf as tfidf_long
+from newsprism.operators.lemma_rules import guess_lemmas, learn_endings
+from newsprism.operators.similar_texts import most_similar
 from newsprism.operators.windows import global_position
 from newsprism.plans import corpus as C
 from newsprism.plans import runs
@@ -155,6 +157,18 @@ def sort_by_content(spark: SparkSession, root: str) -> DataFrame:
     return curate.sort_by_content(C.articles(_t(spark, root), ("content",)))
 
 
+def near_gold_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The article behind each labelled text that equals no article exactly: it shares at least 80 % of the words."""
+    t = _t(spark, root)
+    arts = C.articles(t, ("content",)).where(F.col("content").isNotNull()).groupBy(curate.text_key("content").alias("_text"))
+    arts = materialize(arts.agg(F.min_by(F.struct(F.col("id").alias("key"), "content"), "id").alias("first")).select("_text", "first.*"))
+    gold = t.gold_labels.withColumn("_text", curate.text_key("content")).join(arts.select("_text"), "_text", "left_anti")
+    words = lambda df, key: df.select(F.col(key).alias("key"), tx.clean_tokens("content").alias("words"))
+    found = most_similar(words(gold, "gold_id"), words(arts, "key"), least=0.8)
+    return found.join(t.gold_labels.select(F.col("gold_id").alias("left"), "target"), "left").select(
+        F.col("left").alias("gold_id"), F.col("right").alias("id"), "target", "similarity")
+
+
 # ---------------------------------------------------------------- text
 
 
@@ -187,6 +201,30 @@ def lemmatize(spark: SparkSession, root: str) -> DataFrame:
     return C.lemmatized(_t(spark, root)).select("id", "lemmas")
 
 
+def unknown_word_lemmas(spark: SparkSession, root: str) -> DataFrame:
+    """A guessed lemma for every corpus word that the lexicon lacks, and for a tenth of its forms, which the guesses are not learned from.
+
+    The accuracy on these held-out forms is stored beside that of leaving them unchanged.
+    """
+    t = _t(spark, root)
+    held = F.conv(F.substring(F.md5(F.col("form").cast("binary")), 1, 2), 16, 10).cast("int") % 10 == 0
+    lexicon = t.lemma_lexicon.withColumn("held_out", held)
+    uses = C.without_stopwords(t).select(F.explode("tokens").alias("word")).groupBy("word").agg(F.count("*").alias("uses"))
+    forms = lexicon.select(F.col("form").alias("word"), "held_out", "lemma")
+    letters = F.col("word").rlike(r"^\p{L}+$")
+    rows = uses.join(forms, "word", "full_outer").where(F.coalesce("held_out", letters)).select(
+        "word", F.coalesce("held_out", F.lit(False)).alias("held_out"), F.coalesce("uses", F.lit(0)).alias("uses"), "lemma")
+    rows = materialize(rows)
+    guesses = guess_lemmas(rows, learn_endings(lexicon.where(~F.col("held_out"))))
+    out = fresh_dir(spark, "unknown-lemmas")
+    rows.join(guesses, "word").write.mode("errorifexists").parquet(f"{out}/guesses")
+    stored = spark.read.parquet(f"{out}/guesses")
+    stored.where("held_out").agg(
+        F.count("*").alias("forms"), F.avg((F.col("guess") == F.col("lemma")).cast("int")).alias("guessed"), F.avg((F.col("word") == F.col("lemma")).cast("int")).alias("unchanged"),
+    ).write.mode("errorifexists").parquet(f"{out}/accuracy")
+    return stored
+
+
 def preprocess_corpus(spark: SparkSession, root: str) -> DataFrame:
     return C.preprocessed(_t(spark, root))
 
@@ -254,6 +292,10 @@ def word_frequencies(spark: SparkSession, root: str) -> DataFrame:
     return profile.word_frequencies(C.preprocessed(_t(spark, root)))
 
 
+def word_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return profile.word_pairs(C.preprocessed(_t(spark, root)))
+
+
 def vocabulary_size_approx(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     texts = C.preprocessed(t).join(C.articles(t, ("date",)), "id")
@@ -443,6 +485,10 @@ def classification_report(spark: SparkSession, root: str) -> DataFrame:
     return metrics.classification_report(_evaluated(spark, root))
 
 
+def report_intervals(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.report_intervals(_evaluated(spark, root))
+
+
 def roc_pr_curves(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     labels, cents = _centroids(t)
@@ -566,6 +612,23 @@ def score_new_articles(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(table).join(scored.select("id"), "id", "left_semi")
 
 
+def label_corpus_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every article with a category: the hand-given label of its text where there is one, else the saved final model's prediction.
+
+    The labelled articles are stored with their texts, beside the number of articles that people and the model put into each category.
+    """
+    t = _t(spark, root)
+    arts = C.articles(t, C.TEXT).withColumn("_text", curate.text_key("content"))
+    by_hand = curate.valid_gold(t.gold_labels).groupBy(curate.text_key("content").alias("_text")).agg(F.min_by("target", "gold_id").alias("hand_label"))
+    scored = runs.score(spark, runs.self_training(spark, root).final, _scoring_texts(t, arts)).select("id", "predicted", "probability")
+    rows = arts.join(by_hand, "_text", "left").join(scored, "id", "left")
+    out = fresh_dir(spark, "labelled-corpus")
+    rows.select("id", "title", "content", "hand_label", "predicted", "probability", F.coalesce("hand_label", "predicted", F.lit("")).alias("target")).write.mode("errorifexists").parquet(f"{out}/articles")
+    stored = spark.read.parquet(f"{out}/articles")
+    stored.groupBy("target").agg(F.count("hand_label").alias("by_hand"), F.count_if(F.col("hand_label").isNull()).alias("by_model")).write.mode("errorifexists").parquet(f"{out}/per_category")
+    return stored.select("id", "hand_label", "predicted", "probability", "target")
+
+
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     """Vocabulary terms of the final model ranked by summed per-class importance."""
     from newsprism.operators.classify import feature_importance as importances

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from newsprism.operators import calibrate, classify
 from newsprism.operators.boosting import BoostParams
-from newsprism.plans import runs, validation
+from newsprism.plans import queries, runs, validation
 
 DAY = dt.datetime(2024, 1, 5)
 TELLING = {"Ciências": "pesquisa", "Eventos": "palestra", "Informes": "aviso", "Vagas": "edital"}
@@ -102,6 +102,13 @@ def test_labelled_rows_never_enter_the_final_fit(spark, folder):
     assert "gabarito" in runs.load_classifier(spark, run.seed)[0].stages[0].vocabulary
 
 
+def test_every_article_gets_a_category(spark, folder):
+    got = {r.id: r for r in queries.label_corpus_job(spark, folder).collect()}
+    assert len(got) == 201 and {i for i, r in got.items() if r.hand_label} == {500}
+    assert all(r.target == r.predicted == list(TELLING)[i % 4] for i, r in got.items() if i != 500)
+    assert got[500].target == got[500].hand_label == "Ciências"
+
+
 def test_pseudo_labels_start_at_the_threshold(spark, monkeypatch):
     pool = spark.createDataFrame([(1, "c", "Vagas", 0.8, "t"), (2, "c", "Vagas", 0.79, "t"), (3, "c", "Eventos", 0.97, "t")],
                                  "id BIGINT, combined STRING, predicted STRING, probability DOUBLE, text STRING")
