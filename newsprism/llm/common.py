@@ -20,6 +20,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name`` with as many underscores in front as it takes to be no column of ``df``, whatever the case of its letters."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def with_package(df: DataFrame) -> DataFrame:
     """``df``, once the session's Python workers can import this package."""
     ship_package(df.sparkSession)

@@ -3,7 +3,7 @@
 A text is cut where a rolling gear hash of the bytes before a word is smallest among its
 neighbours.  The cuts depend on nearby words only, so a repeated passage has the same chunks
 wherever it stands and whatever was inserted before it.  Chunks are compared by digest across the
-whole corpus, and runs of repeated chunks go from all documents but the first.
+whole corpus, as many neighbours together as make a passage, so that what goes stands together in an earlier document.
 """
 
 from __future__ import annotations
@@ -16,11 +16,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsprism.llm.common import stored, with_package
+from newsprism.llm.common import free_name, stored, with_package
 
 #: A cut has the smallest hash among this many word starts on either side: chunks have as many words or more, about twice as many on average.
 REACH = 3
-#: Repeated runs with fewer words and fewer bytes than this stay, as licence lines, greetings and set phrases do.
+#: Repeated passages with fewer words and fewer bytes than this stay, as licence lines, greetings and set phrases do.
 #: The bytes count where white space does not part words, as in Chinese or Thai; 15 parted words rarely have as many.
 MIN_WORDS, MIN_BYTES = 15, 240
 #: In a run of this many bytes without white space, any character may start a chunk.
@@ -61,36 +61,55 @@ def chunk_starts(text: bytes) -> np.ndarray:
     return places[lowest]
 
 
-def chunk_digests(text: bytes) -> list[int]:
-    """The digest of each chunk, without the white space at its end."""
+def passages(text: bytes, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The shortest passage that begins with each chunk, and the shortest that ends the text, as numbers of the first chunk and the one behind.
+
+    A passage has ``MIN_WORDS`` words or ``MIN_BYTES`` bytes besides white space; chunks too near the end begin none.
+    """
+    space = _IS_SPACE[np.frombuffer(text, np.uint8)]
+    new_word = ~space & np.concatenate([[True], space[:-1]])
+    bounds = np.append(starts, len(text))
+    ends = []
+    for marks, least in ((new_word, MIN_WORDS), (~space, MIN_BYTES)):
+        before = np.concatenate([[0], np.cumsum(marks)])[bounds]
+        ends.append(np.searchsorted(before, before[:-1] + least))
+    end = np.minimum(*ends)
+    first = np.flatnonzero(end < len(bounds))
+    return np.append(first, first[-1:]), np.append(end[first], [len(starts)] * len(first[-1:]))
+
+
+def passage_digests(text: bytes) -> list[int]:
+    """The digest of each passage, whatever white space ends its chunks."""
     starts = chunk_starts(text)
-    ends = [*starts[1:].tolist(), len(text)]
-    return [xxhash.xxh3_64_intdigest(text[i:j].rstrip()) - (1 << 63) for i, j in zip(starts.tolist(), ends)]
+    if not len(starts):
+        return []
+    edges = [*starts.tolist(), len(text)]
+    chunks = b"".join(xxhash.xxh3_64_digest(text[i:j].rstrip()) for i, j in zip(edges, edges[1:]))
+    return [xxhash.xxh3_64_intdigest(chunks[8 * first : 8 * end]) - (1 << 63) for first, end in zip(*(part.tolist() for part in passages(text, starts)))]
 
 
 def without_repeats(text: bytes, repeated: np.ndarray) -> tuple[bytes, int]:
-    """The text without its runs of ``repeated`` chunks that have ``MIN_WORDS`` words or ``MIN_BYTES`` bytes, and the words removed.
+    """The text without its ``repeated`` passages, given by their numbers, and the words removed.
 
-    ``repeated`` holds the places of the chunks that an earlier document has.  A part of a long
-    unspaced stretch counts as one word removed.
+    A part of a long unspaced stretch counts as one word removed.
     """
     starts = chunk_starts(text)
-    flags = np.zeros(len(starts) + 2, np.int8)
-    flags[repeated + 1] = 1
-    edges = np.flatnonzero(np.diff(flags))
+    firsts, ends = (part[repeated] for part in passages(text, starts))
+    flags = np.zeros(len(starts) + 2, np.int64)
+    np.add.at(flags, firsts + 1, 1)
+    np.add.at(flags, ends + 1, -1)
+    edges = np.flatnonzero(np.diff(np.append(np.cumsum(flags) > 0, False).astype(np.int8)))
     kept, at, removed = [], 0, 0
-    ends = np.append(starts, len(text))
+    bounds = np.append(starts, len(text))
     for first, last in zip(edges[::2].tolist(), edges[1::2].tolist()):
-        words = text[ends[first] : ends[last]].split()
-        if len(words) >= MIN_WORDS or sum(map(len, words)) >= MIN_BYTES:
-            kept.append(text[at : ends[first]])
-            at, removed = int(ends[last]), removed + len(words)
+        kept.append(text[at : bounds[first]])
+        at, removed = int(bounds[last]), removed + len(text[bounds[first] : bounds[last]].split())
     return b"".join([*kept, text[at:]]), removed
 
 
 def _digests(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
     for batch in texts:
-        yield pd.Series([chunk_digests(x) for x in batch])
+        yield pd.Series([passage_digests(x) for x in batch], dtype=object)
 
 
 def _cut(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
@@ -99,8 +118,8 @@ def _cut(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]
         yield pd.DataFrame([(None if x is None else x.decode("utf-8", "replace"), n) for x, n in rows], columns=["text", "n_removed"])
 
 
-def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, repeated): the places of the chunks that a document with a smaller id holds, for documents that have any."""
+def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, repeated): the numbers of the passages that a document with a smaller id holds, for documents that have any."""
     digests = F.pandas_udf(_digests, "array<bigint>")(F.coalesce(F.col(text_col), F.lit("")).cast("binary"))
     chunks = stored(docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), digests.alias("digests")), "chunks")
     places = chunks.select("id", F.posexplode("digests").alias("place", "digest"))
@@ -112,13 +131,14 @@ def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the passages that a document with a smaller id holds, and with ``n_removed`` words.
 
-    A passage goes if its chunks in a row have ``MIN_WORDS`` words or ``MIN_BYTES`` bytes; a few words at either
+    A passage is a row of chunks with ``MIN_WORDS`` words or ``MIN_BYTES`` bytes that one earlier document holds; a few words at either
     end, which share a chunk with other text, can stay.  A document that only repeats others ends
     with an empty text.  Null texts stay null.  Rows that share an id count as one document and
     keep what they share; rows without an id are left as they are and are no source for others.
-    A column named ``n_removed`` that was there before is overwritten.
+    A column named ``n_removed`` that was there before is overwritten, and an empty table stays empty.
     """
-    found = repeated_chunks(with_package(docs), id_col, text_col).withColumnsRenamed({"id": "_id", "repeated": "_repeated"})
+    own, places, new = (free_name(docs, name) for name in ("_id", "_repeated", "_new"))
+    found = repeated_passages(with_package(docs), id_col, text_col).withColumnsRenamed({"id": own, "repeated": places})
     cut = F.pandas_udf(_cut, "text string, n_removed int")
-    done = docs.join(found, F.col(id_col) == F.col("_id"), "left").withColumn("_new", cut(F.col(text_col).cast("binary"), F.col("_repeated")))
-    return done.withColumns({text_col: F.col("_new.text"), "n_removed": F.col("_new.n_removed")}).drop("_new", "_id", "_repeated")
+    done = docs.join(found, F.col(id_col) == F.col(own), "left").withColumn(new, cut(F.col(text_col).cast("binary"), F.col(places)))
+    return done.withColumns({text_col: F.col(new)["text"], "n_removed": F.col(new)["n_removed"]}).drop(new, own, places)

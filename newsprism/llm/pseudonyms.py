@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsprism.llm.common import with_package
+from newsprism.llm.common import free_name, with_package
 
 ROUNDS = 10
 #: Dates are exchanged within these years.
@@ -37,9 +37,12 @@ _NUMBERS = re.compile(
     rf"|(?P<phone>\+1[ .-]?\(?[0-9]{{3}}\)?[ .-]?[0-9]{{3}}[ .-]?[0-9]{{4}}{_END}|\+[2-9][0-9]{{0,2}}[ .-]?(?:\([0-9]{{1,5}}\)[ .-]?)?[0-9]{{1,5}}(?:[ .-]?[0-9]{{2,5}}){{1,5}}{_END}"
     rf"|\([0-9]{{3}}\) ?[0-9]{{3}}[ .-][0-9]{{4}}{_END}|{_FREE}[0-9]{{3}}(?P<p1>[.-])[0-9]{{3}}(?P=p1)[0-9]{{4}}{_END})"
 )
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}")
+_EMAIL = re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}")
 _SECRET = re.compile(r"(?i)(?:token|password|passwd|secret|api[_-]?key|access[_-]?key)[\"']?\s*[:=]\s*[\"']?([A-Za-z0-9+/_\-]{8,})")
 
+#: Country calling codes have one digit (1, 7), two (these), or else three.
+_TWO_DIGIT_CODES = set("20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 81 82 84 86 90 91 92 93 94 95 98".split())
+
 #: Characters of an IBAN by country.
 _IBAN_SIZES = {
     country: size
@@ -145,12 +148,15 @@ class Pseudonyms:
         return None if area in ("000", "666") or area[0] == "9" or group == "00" or serial == "0000" else _refill(text, self._digits(area + group + serial, "ssn"))
 
     def phone(self, text: str) -> str | None:
-        digits = re.sub("[^0-9]", "", text)
+        """The digits behind the country code change; they alone decide, so that all spellings of a number get the same ones.  A "(0)" between them stays."""
+        head, zero, tail = text.partition("(0)")
+        digits = re.sub("[^0-9]", "", head + tail)
         if not 8 <= len(digits) <= 15:
             return None
-        country = re.match(r"\+([0-9]{1,3}?)(?=[^0-9]|1|7|[0-9]{7})", text) if text[0] == "+" else None
-        kept = len(country[1]) if country else 0
-        return _refill(text, digits[:kept] + self._digits(digits[kept:], "phone"))
+        kept = 0 if text[0] != "+" else 1 if digits[0] in "17" else 2 if digits[:2] in _TWO_DIGIT_CODES else 3
+        new = digits[:kept] + self._digits(digits[kept:], "phone")
+        split = len(re.sub("[^0-9]", "", head))
+        return _refill(head, new[:split]) + zero + _refill(tail, new[split:])
 
     def date(self, text: str) -> str | None:
         mark = re.search("[-/.]", text)[0]
@@ -229,7 +235,8 @@ def pseudonymise(docs: DataFrame, key: bytes, text_col: str = "text") -> DataFra
     Replaced are card numbers (Luhn), IBANs (mod 97), US social security numbers, phone numbers,
     IPv4 addresses, calendar dates, e-mail addresses, and values given as a token, password or
     key.  Everything else in a text stays as it is.  Null texts stay null, repeated rows change
-    alike, and a column named ``n_replaced`` that was there before is overwritten.
+    alike, a column named ``n_replaced`` that was there before is overwritten, and an empty table stays empty.
     """
-    done = with_package(docs).withColumn("_new", pseudonymised(F.col(text_col), key))
-    return done.withColumns({text_col: F.col("_new.text"), "n_replaced": F.col("_new.n_replaced")}).drop("_new")
+    new = free_name(docs, "_new")
+    done = with_package(docs).withColumn(new, pseudonymised(F.col(text_col), key))
+    return done.withColumns({text_col: F.col(new)["text"], "n_replaced": F.col(new)["n_replaced"]}).drop(new)

@@ -98,6 +98,10 @@ def tokenizer_ranks(folder: str | None = None) -> bytes:
     return tokenizer_file("byte_bpe_50k.tiktoken", folder)
 
 
+#: Used where no key is set.  Nobody knows it, and it ends with the process.
+_OWN_KEY = os.urandom(32)
+
+
 def pseudonym_key() -> bytes:
-    """The secret in PSEUDONYM_KEY.  Without it a published key is used, which hides nothing from its readers."""
-    return os.environ.get("PSEUDONYM_KEY", "example key").encode()
+    """The secret in PSEUDONYM_KEY, which keeps values linked between runs, or else a random one for this process alone."""
+    return os.environ["PSEUDONYM_KEY"].encode() if os.environ.get("PSEUDONYM_KEY") else _OWN_KEY

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsprism.llm.common import stored, with_package
+from newsprism.llm.common import free_name, stored, with_package
 from newsprism.llm.components import components, star_forest
 
 HASH_SEED = 42
@@ -166,8 +166,9 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
     Rows that repeat an id are one document, of which one row stays; rows without an id all stay.
     """
     classes = stored(near_duplicates(docs, id_col, text_col, shingle_words, max_bits).where(F.col(id_col).isNotNull()), "near-duplicates")
-    ids = classes.groupBy(F.col(id_col).alias("_id")).agg(F.count("*").alias("n"), F.max(F.col(id_col) == F.col("component_id")).alias("first"))
-    kept = docs.join(ids.where("not first").select("_id"), F.col(id_col) == F.col("_id"), "left_anti")
+    own = free_name(docs, "_id")
+    ids = classes.groupBy(F.col(id_col).alias(own)).agg(F.count("*").alias("n"), F.max(F.col(id_col) == F.col("component_id")).alias("first"))
+    kept = docs.join(ids.where("not first").select(own), F.col(id_col) == F.col(own), "left_anti")
     if ids.where("first and n > 1").isEmpty():
         return kept
     return kept.where(F.col(id_col).isNotNull()).dropDuplicates([id_col]).unionByName(kept.where(F.col(id_col).isNull()))

@@ -2,6 +2,7 @@
 
 import os
 import re
+import time
 from collections import Counter, defaultdict
 from itertools import combinations
 from zlib import crc32
@@ -12,7 +13,7 @@ import xxhash
 from tokenizers import Tokenizer
 
 from newsprism.llm.packing import pack, packing_plan
-from newsprism.llm.passages import chunk_digests, remove_repeated_passages, without_repeats
+from newsprism.llm.passages import MIN_WORDS, passage_digests, remove_repeated_passages, without_repeats
 from newsprism.llm.pseudonyms import Pseudonyms, pseudonymise
 from newsprism.llm.quality import quality_verdicts
 from newsprism.llm.queries import tokenizer_ranks
@@ -165,13 +166,69 @@ def test_repeated_passages_without_spaces_go():
     text = lambda n: "".join(map(chr, rng.integers(0x4E00, 0x9FA5, n)))
     passage, lines = text(600), "\n".join(text(20) for _ in range(12))
     documents = [text(150) + passage + text(90), text(200) + passage + text(80), lines, lines]
-    digests = [chunk_digests(x.encode()) for x in documents]
+    digests = [passage_digests(x.encode()) for x in documents]
     cut = lambda i, earlier: without_repeats(documents[i].encode(), np.flatnonzero(np.isin(digests[i], digests[earlier])))
     left, removed = cut(1, 0)
     assert 280 <= len(left.decode()) < 500 and left.decode()[:200] == documents[1][:200] and removed == 1
     assert cut(3, 2) == (b"", 12)
 
 
+def test_removed_passages_stand_together_in_an_earlier_document(spark):
+    """Compared with a plain search: short phrases from many documents, in a row, are no repeated passage."""
+    rng = np.random.default_rng(11)
+    phrases = [" ".join(f"w{x}" for x in rng.integers(0, 10**6, 7)) for _ in range(60)]
+    texts = [" ".join(phrases[i] for i in rng.permutation(60)[:12]) for _ in range(120)]
+    texts += [" ".join([phrases[0], *texts[i].split()[10:50], phrases[1]]) for i in range(40)]
+    runs = lambda words: {tuple(words[i : i + MIN_WORDS]) for i in range(len(words) - MIN_WORDS + 1)}
+    found = remove_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    earlier, copied = {}, 0
+    for i, text in enumerate(texts):
+        for run in runs(text.split()):
+            earlier.setdefault(run, i)
+    for r in found:
+        words, kept = texts[r.doc_id].split(), iter(r.text.split())
+        ahead, gone = next(kept, None), []
+        for place, word in enumerate(words):
+            if word == ahead:
+                ahead = next(kept, None)
+            else:
+                gone.append(place)
+        assert ahead is None and len(gone) == r.n_removed
+        covered = {j for j in range(len(words) - MIN_WORDS + 1) if earlier[tuple(words[j : j + MIN_WORDS])] < r.doc_id for j in range(j, j + MIN_WORDS)}
+        assert set(gone) <= covered
+        copied += r.doc_id >= 120 and r.n_removed >= 20
+    assert copied == 40
+
+
+def test_columns_with_clashing_names_are_kept(spark):
+    text = " ".join(f"w{i}" for i in range(80))
+    docs = spark.createDataFrame([(1, text, 5, 6, 7), (2, text, 8, 9, 10), (None, None, 1, 1, 1)], "doc_id long, text string, _id int, _NEW int, _repeated int")
+    for changed in (remove_repeated_passages(docs), pseudonymise(docs, b"k"), without_near_duplicates(docs)):
+        assert changed.columns[:5] == docs.columns
+        assert {(r._id, r._NEW, r._repeated) for r in changed.collect()} >= {(5, 6, 7), (1, 1, 1)}
+
+
+def test_spellings_of_a_phone_number_stay_linked():
+    names, digits = Pseudonyms(b"a key for this test"), lambda x: re.sub(r"\(0\)|[^0-9]", "", x)
+    # Numbers made up for the test, from ranges reserved for that.
+    for code, spellings in {
+        "44": ["+44 20 7946 0958", "+442079460958", "+44-20-7946-0958", "+44 (0)20 7946 0958"],
+        "49": ["+49 30 23125 123", "+493023125123", "+49 (30) 23125 123"],
+        "1": ["+1 (316) 555-2121", "+13165552121", "+1.316.555.2121"],
+        "351": ["+351 21 234 5678", "+351212345678"],
+    }.items():
+        new = [names.replace(f"call {x} now")[0] for x in spellings]
+        assert len({digits(x) for x in new}) == 1 and digits(new[0]).startswith(code) and digits(new[0]) != digits(spellings[0])
+        assert all(re.sub("[0-9]", "0", a) == re.sub("[0-9]", "0", f"call {b} now") for a, b in zip(new, spellings))
+
+
+def test_long_unspaced_texts_take_linear_time():
+    started = time.process_time()
+    text = "a" * 1_000_000
+    assert Pseudonyms(b"k").replace(f"{text} x@y") == (f"{text} x@y", 0)
+    assert time.process_time() - started < 5
+
+
 def test_ibans_end_where_their_check_does():
     names = Pseudonyms(b"a key for this test")
     # All numbers here are made up for the test or published examples.
