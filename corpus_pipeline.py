@@ -30,8 +30,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Passages that an earlier document holds are cut out."""
-    return _like(docs, remove_repeated_passages(docs))
+    """Passages that an earlier document holds are cut out; a document that has nothing else goes."""
+    cut = remove_repeated_passages(docs)
+    return _like(docs, cut.where((F.col("n_removed") == 0) | F.coalesce(F.col("text").rlike(r"\S"), F.lit(True))))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
