@@ -49,7 +49,11 @@ def remove_stopwords(df: DataFrame, tokens_col: str, stop_words: DataFrame, id_c
 
 def lemmatize(df: DataFrame, tokens_col: str, lexicon: DataFrame, id_col: str = "id",
               form_col: str = "form", lemma_col: str = "lemma", out_col: str = "lemmas") -> DataFrame:
-    """Replace each token equal to a lexicon form by its lemma; unknown tokens stay; length is kept."""
+    """Replace each token equal to a lexicon form by its lemma; unknown tokens stay; length is kept.
+
+    A form with several lemmas has the first in code-point order, and null lemmas count for nothing.
+    """
+    lexicon = lexicon.where(F.col(form_col).isNotNull() & F.col(lemma_col).isNotNull()).groupBy(form_col).agg(F.min(lemma_col).alias(lemma_col))
     n = lexicon.count()
     if n <= MAX_BROADCAST_FORMS:
         mapping = {r[0]: r[1] for r in lexicon.select(form_col, lemma_col).collect()}

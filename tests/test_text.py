@@ -92,3 +92,11 @@ def test_token_counts_run_once_under_a_filter(spark):
     assert sorted((r.n for r in docs.collect()), key=str)[0] == 0
     plan = docs.where("n <= 8191")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1
+
+
+def test_repeated_and_null_lemmas_mean_the_same_on_both_paths(spark, monkeypatch):
+    table = spark.createDataFrame([("foi", "ser"), ("foi", "ir"), ("foi", None), ("sol", None), (None, "x")], "form STRING, lemma STRING")
+    docs = spark.createDataFrame([(1, ["foi", "sol", "foi"]), (2, [])], "id INT, tokens ARRAY<STRING>")
+    for limit in (2_000_000, 0):
+        monkeypatch.setattr(lexicon, "MAX_BROADCAST_FORMS", limit)
+        assert {r.id: r.lemmas for r in lexicon.lemmatize(docs, "tokens", table).collect()} == {1: ["ir", "sol", "ir"], 2: []}
