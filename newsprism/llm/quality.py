@@ -23,8 +23,8 @@ MAX_REPEATED_PERCENT = 50
 FENCE = 3.0
 #: The smallest range that counts for each statistic, so that a group of nearly equal documents keeps its small deviations.
 RULES = {"symbol_share": 0.02, "capital_share": 0.1, "duplicate_line_share": 0.1, "repeated_share": 0.1, "word_length": 1.0}
-#: Documents that a group needs for limits of its own; smaller groups use those of their language.
-MIN_GROUP = 100
+#: How many documents of its own a group needs for its limits to count as much as those of the wider group around it.
+PRIOR = 20
 
 
 def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -73,23 +73,26 @@ def _measures() -> dict[str, Column]:
 def adaptive_limits(stats: DataFrame, group_cols: list[str]) -> DataFrame:
     """The highest accepted value of each measure, by group.
 
-    A group's limit is its upper quartile plus ``FENCE`` interquartile ranges.  Groups of fewer
-    than ``MIN_GROUP`` documents take the limits of the group one column shorter, in the end
-    those of the whole table, whose sketches are merged from the groups' own.
+    A group's own limit is its upper quartile plus ``FENCE`` interquartile ranges.  It is mixed
+    with the limit of the group one column shorter, in the end that of the whole table: of a group
+    of n documents the own limit counts n / (n + ``PRIOR``).  No size of a group changes the rule,
+    and the wider groups' sketches are merged from the narrow ones.
     """
-    sketches = stored(stats.groupBy(*group_cols).agg(F.count("*").alias("n"), *(F.kll_sketch_agg_double(x).alias(m) for m, x in _measures().items())), "quality-sketches")
-    keys = sketches.select(*group_cols)
-    found = []
-    for depth in range(len(group_cols), -1, -1):
-        by = group_cols[:depth]
-        merged = sketches.groupBy(*by).agg(F.sum("n").alias("n"), *(F.kll_merge_agg_double(m).alias(m) for m in RULES))
-        quartile = lambda m, q: F.kll_sketch_get_quantile_double(m, F.lit(q))
-        limits = [(quartile(m, 0.75) + FENCE * F.greatest(quartile(m, 0.75) - quartile(m, 0.25), F.lit(least))).alias(m) for m, least in RULES.items()]
-        level = merged.where(F.col("n") >= (MIN_GROUP if depth else 0)).select(*(F.col(c).alias(f"_{c}") for c in by), F.struct(*limits).alias("limits"))
-        same = reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in by), F.lit(True))
-        found.append(keys.join(level, same, "inner" if depth else "cross").select(*group_cols, F.lit(depth).alias("depth"), "limits"))
-    every = reduce(DataFrame.unionByName, found)
-    return every.groupBy(*group_cols).agg(F.max_by("limits", "depth").alias("limits"))
+    sketches = stats.groupBy(F.lit(1).alias("every"), *group_cols).agg(F.count("*").alias("n"), *(F.kll_sketch_agg_double(x).alias(m) for m, x in _measures().items()))
+    sketches = stored(sketches, "quality-sketches")
+    quartile = lambda m, q: F.kll_sketch_get_quantile_double(m, F.lit(q))
+    keys, wider = ["every"], None
+    for depth in range(len(group_cols) + 1):
+        own = sketches.groupBy("every", *group_cols[:depth]).agg(F.sum("n").alias("n"), *(F.kll_merge_agg_double(m).alias(m) for m in RULES))
+        fences = [(quartile(m, 0.75) + FENCE * F.greatest(quartile(m, 0.75) - quartile(m, 0.25), F.lit(least))).alias(m) for m, least in RULES.items()]
+        limits = own.select("every", *group_cols[:depth], "n", *fences)
+        if wider is not None:
+            around = wider.select(*(F.col(c).alias(f"of_{c}") for c in keys), F.struct(*RULES).alias("around"))
+            same = reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in keys))
+            mixed = [((F.col("n") * F.col(m) + PRIOR * F.col("around")[m]) / (F.col("n") + PRIOR)).alias(m) for m in RULES]
+            limits = limits.join(around, same).select("every", *group_cols[:depth], *mixed)
+        keys, wider = ["every", *group_cols[:depth]], limits
+    return wider.select(*group_cols, F.struct(*RULES).alias("limits"))
 
 
 def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", group_cols: tuple[str, ...] = ("lang", "source")) -> DataFrame:
