@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from newsprism.llm.common import stored
 
-#: A cut moves to the nearer edge of a group of equal texts if the group has at most this share of a shard.
-GROUP_SHARE = 0.02
-
 
 def _running(rows: DataFrame, partition: str, order: list[str], **sums: Column) -> DataFrame:
     """``rows`` with the global sum of each column over all earlier rows, in the order of the partitions.
@@ -26,14 +23,17 @@ def _running(rows: DataFrame, partition: str, order: list[str], **sums: Column)
     return placed.select(*rows.columns, *((F.col(f"{name}_within") + F.col(f"{name}_before")).alias(name) for name in sums))
 
 
-def balanced_shards(docs: DataFrame, shards: int = 24, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def balanced_shards(docs: DataFrame, shards: int = 24, tolerance: float = 0.01, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, ``size``, ``text_crc32``, ``shard`` and ``slot``.
 
     Documents are ordered by the hash of their text, so that equal texts are neighbours, and the
     order is cut at equal shares of the total size (UTF-8 bytes of the text plus 8 for each
-    document).  A document belongs to the shard that holds its middle byte; a cut inside a small
-    group of equal texts moves to the group's nearer edge, while larger groups are divided.
-    ``slot`` numbers a shard's documents without gaps from 0.
+    document).  A document belongs to the shard that holds its middle byte.  ``slot`` numbers a
+    shard's documents without gaps from 0.
+
+    ``tolerance`` says how far equal sizes give way to keeping equal texts together: a cut inside a
+    group of equal texts moves to the group's nearer edge if that is at most this share of a shard
+    away.  With 0 groups are divided wherever a cut falls; with ``shards`` none is ever divided.
 
     Null texts count as empty.  Ids may be null or repeated, repeated rows are placed one by one,
     other columns are ignored, and an empty table gives an empty result.
@@ -55,8 +55,9 @@ def balanced_shards(docs: DataFrame, shards: int = 24, id_col: str = "doc_id", t
     cuts = []
     for k in range(1, shards):
         at = k * target
-        inside = next((g for g in groups if g.first < at < g.last and g.last - g.first <= GROUP_SHARE * target), None)
-        cuts.append(at if inside is None else min((inside.first, inside.last), key=lambda edge: abs(edge - at)))
+        edges = next(([g.first, g.last] for g in groups if g.first < at < g.last), [at])
+        edge = min(edges, key=lambda x: abs(x - at))
+        cuts.append(edge if abs(edge - at) <= tolerance * target else at)
     shard = sum((F.when(middle >= F.lit(float(x)), 1).otherwise(0) for x in cuts), F.lit(0))
     numbered = placed.withColumn("shard", shard.cast("int"))
     firsts = numbered.groupBy("shard").agg(F.min("place").alias("shard_place"))
