@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from newsprism.llm.packing import pack, packing_plan
 from newsprism.llm.passages import MIN_WORDS, passage_digests, remove_repeated_passages, without_repeats
 from newsprism.llm.pseudonyms import Pseudonyms, pseudonymise
-from newsprism.llm.quality import quality_verdicts
+from newsprism.llm.quality import PRIOR, adaptive_limits, quality_verdicts
 from newsprism.llm.queries import tokenizer_ranks
 from newsprism.llm.sharding import balanced_shards
 from newsprism.llm.simhash import near_duplicates, without_near_duplicates
@@ -98,6 +98,39 @@ def test_limits_follow_the_group(spark):
     assert [i for i, kept in found.items() if not kept] == [7]
 
 
+def test_limits_change_smoothly_with_the_size_of_a_group(spark):
+    """The limits equal those computed from exact quartiles, within the sketches' error, for groups of 1 to 300 documents."""
+    rng = np.random.default_rng(3)
+    rows = [(lang, f"s{n}", int(x)) for lang, low in (("en", 0), (None, 40)) for n in (1, 7, 99, 101, 300) for x in rng.integers(low, low + n, n)]
+    stats = spark.createDataFrame(rows, "lang string, source string, n_symbols int").selectExpr("*", "100 word_chars", "0 n_capitals", "0 n_dup_lines", "1 n_lines", "0 n_repeat_words", "20 n_words")
+
+    def fence(values):
+        low, high = np.quantile(np.array(values) / 100, [0.25, 0.75], method="inverted_cdf")
+        return high + 3 * max(high - low, 0.02)
+
+    found = {(r.lang, r.source): r.limits.symbol_share for r in adaptive_limits(stats, ["lang", "source"]).collect()}
+    for lang, source in {r[:2] for r in rows}:
+        want = fence([x for *_, x in rows])
+        for mine in ([x for a, _, x in rows if a == lang], [x for a, b, x in rows if (a, b) == (lang, source)]):
+            want = (len(mine) * fence(mine) + PRIOR * want) / (len(mine) + PRIOR)
+        assert found.pop((lang, source)) == pytest.approx(want, rel=0.04)
+    assert not found
+
+
+def test_equal_texts_stay_together_within_the_tolerance(spark):
+    docs = spark.range(1000).selectExpr("id doc_id", "repeat(chr(97 + cast(id % 10 as int)), 92) text")
+
+    def shards(tolerance):
+        groups, sizes = defaultdict(set), Counter()
+        for r in balanced_shards(docs, 4, tolerance=tolerance).collect():
+            groups[r.text_crc32].add(r.shard)
+            sizes[r.shard] += r.size
+        return max(map(len, groups.values())), max(sizes.values()) - min(sizes.values())
+
+    assert shards(0) == (2, 0)
+    assert shards(0.25) == (1, 10_000)
+
+
 def test_shards_are_contiguous_and_near_equal(docs, none, spark):
     found = balanced_shards(docs, 4).collect()
     assert Counter((r.doc_id, r.size, r.text_crc32) for r in found) == Counter((r[0], len((r[1] or "").encode()) + 8, crc32((r[1] or "").encode())) for r in _rows())

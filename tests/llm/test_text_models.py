@@ -13,7 +13,7 @@ from newsprism.llm.html_text import main_text, page_texts
 from newsprism.llm.queries import tokenizer_file
 from newsprism.llm.toxicity import fit, score_toxicity
 from newsprism.llm.transducer import Transducer, encode_and_decode
-from newsprism.llm.vector_search import nearest_by_inner_product
+from newsprism.llm.vector_search import nearest_by_inner_product, top_k
 
 
 def test_search_equals_all_inner_products(spark):
@@ -31,6 +31,21 @@ def test_search_equals_all_inner_products(spark):
     assert sorted(map(tuple, found.collect())) == sorted(want)
 
 
+def test_bounds_spare_most_exact_products(spark, data_dir):
+    rows = spark.read.parquet(f"{data_dir}/sf0.1/embeddings.parquet").where("embedding is not null").orderBy("vec_id").select("embedding").collect()
+    vectors = np.floor(256 * np.array([r.embedding for r in rows], float)).astype(np.int64)
+    asked, counts = np.arange(0, len(vectors), 50), [0] * len(range(0, len(vectors), 50))
+    scores = np.concatenate([x[2] for x in top_k(vectors[asked], asked, vectors, np.arange(len(vectors)), 5, counts)])
+    every = vectors[asked] @ vectors.T
+    every[np.arange(len(asked)), asked] = -(2**60)
+    assert (scores.reshape(-1, 5) == -np.sort(-every, 1)[:, :5]).all()
+    assert sum(counts) < every.size / 2
+
+
+def test_search_of_an_empty_table(spark):
+    assert nearest_by_inner_product(spark.createDataFrame([], "vec_id long, embedding array<double>")).collect() == []
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 140)] + [(7, 7), (3, 2)]
     found = {r.node: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
