@@ -4,13 +4,15 @@ Each paragraph passes points for its length and commas to the containers around
 further out, and a container's points are discounted by the share of its text that stands in
 links.  The best container is kept with those siblings that also hold text; menus, adverts,
 comments and the like are left out before.  What an element is called does not settle that alone:
-one that the main text stands in is its wrapper, whatever its name.
+one that the main text stands in is its wrapper, whatever its name, and a part of an article that
+reads like text stays if its name may as well be its subject.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
 from math import prod
@@ -55,12 +57,19 @@ MAX_LINKED = 0.3
 IN_WHOLE, IN_AROUND, IN_REPLIES, IN_PART = 10.0, 0.25, 0.1, 0.0
 PARTS = frozenset("nav header footer aside menu".split())
 REPLIES = frozenset("comment comments disqus respond replies".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
+#: Points that a part of an article needs to stay in spite of a name with a word of ``SUBJECTS``.
+MIN_PARAGRAPH, MIN_SECTION = 2.0, 4.0
+#: Share of the best article's score that another article beside it needs if it has links.
+MIN_ARTICLE = 0.2
 #: Words in a class, id or role that mark what surrounds the main text.
 AROUND = frozenset(
     "ad ads advert adverts advertisement advertising adsense banner sponsor sponsored promo promotion nav navbar navigation menu breadcrumb breadcrumbs header masthead footer sidebar aside widget related recommended "
     "share sharing social newsletter subscribe subscription signup login cookie cookies consent gdpr notice notices alert popup modal overlay paywall comment comments disqus respond replies toolbar pagination pager skip "
     "complementary contentinfo search".split()
 )
+#: Those of them that also name what a text is about, as in "social-history".
+SUBJECTS = frozenset("alert banner consent header menu navigation notice notices promotion search share sharing social subscription".split())
 
 
 @dataclass(eq=False)
@@ -68,24 +77,30 @@ class Node:
     """An element that can hold blocks; ``parts`` are its blocks of text and child nodes in page order.
 
     ``around`` says by which words it surrounds the main text; an element that has any is left out.
+    ``names`` holds those of an article or main element, which stays, and ``subject`` says that the
+    name has other words too.
     """
 
     tag: str
     parent: Node | None = None
     around: frozenset[str] = frozenset()
     unread: bool = False
+    names: frozenset[str] = frozenset()
+    subject: bool = False
     parts: list = field(default_factory=list)
     points: float = 0.0
     chars: int = 0
     linked: int = 0
 
 
-def _around(attributes: str) -> frozenset[str]:
+def _around(attributes: str) -> tuple[frozenset[str], bool]:
+    """The words that mark an element as surrounding the main text, and whether its name has others."""
     if not attributes or attributes.isspace():
-        return frozenset()
+        return frozenset(), False
     names = _BESIDE.sub(" ", " ".join(x.strip("\"'") for x in _NAMED.findall(attributes)))
-    found = AROUND.intersection(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower()))
-    return found | {"hidden"} if _HIDDEN.search(attributes) else found
+    words = set(re.findall("[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower()))
+    found = AROUND & words
+    return found | {"hidden"} if _HIDDEN.search(attributes) else found, words > found
 
 
 def parse(html: str) -> Node:
@@ -93,6 +108,9 @@ def parse(html: str) -> Node:
     root = node = Node("html")
     text: list[str] = []
     linked = link = 0
+    # The open elements below the root, and for each tag the places of its own among them, counted from 1.
+    path: list[Node] = []
+    places: dict[str, list[int]] = defaultdict(list)
 
     def flush() -> None:
         nonlocal linked
@@ -106,11 +124,12 @@ def parse(html: str) -> Node:
     def close(tags: tuple[str, ...], until: frozenset[str] = frozenset()) -> None:
         """Leave the innermost open element of ``tags``, unless one of ``until`` is nearer."""
         nonlocal node
-        at = node
-        while at.parent and at.tag not in tags and at.tag not in until:
-            at = at.parent
-        if at.parent and at.tag in tags:
-            node = at.parent
+        innermost = lambda names: max((places[x][-1] for x in names if places[x]), default=0)
+        if (at := innermost(tags)) > innermost(until):
+            while len(path) >= at:
+                node = path.pop()
+                places[node.tag].pop()
+            node = node.parent
 
     at, end = 0, len(html)
     while at < end:
@@ -146,9 +165,12 @@ def parse(html: str) -> Node:
             if tag in CLOSES:
                 close(CLOSES[tag], SCOPES - set(CLOSES[tag]))
             around = frozenset({tag}) if tag in DROPPED else frozenset()
-            child = Node(tag, node, around if tag in _WHOLE else around | _around(match[3]), node.unread or tag in UNREAD)
+            names, subject = _around(match[3])
+            child = Node(tag, node, around if tag in _WHOLE else around | names, node.unread or tag in UNREAD, names, subject)
             node.parts.append(child)
             node = child
+            path.append(child)
+            places[tag].append(len(path))
     flush()
     return root
 
@@ -203,6 +225,45 @@ def _keep_wrappers(root: Node) -> None:
         others += [x for x in node.parts if isinstance(x, Node) and x is not box]
 
 
+def _keep_article_parts(root: Node) -> None:
+    """Within articles and main elements, keep the headings of their header, and the parts that ``SUBJECTS`` describes."""
+    inside, waiting = [], [(root, False)]
+    while waiting:
+        node, within = waiting.pop()
+        within = within or node.tag in _WHOLE
+        if within:
+            inside.append(node)
+        waiting += [(x, within) for x in node.parts if isinstance(x, Node)]
+    # Points, characters and linked characters of each node with all that stands in it.
+    sums: dict[Node, list[float]] = defaultdict(lambda: [0.0, 0, 0])
+    for node in reversed(inside):
+        own = sums[node]
+        own[:] = own[0] + _points(node), own[1] + node.chars, own[2] + node.linked
+        if node.parent:
+            sums[node.parent][:] = map(sum, zip(sums[node.parent], own))
+    for node in inside:
+        if node.around == {"header"} and node.tag not in PARAGRAPHS and (headings := _headings(node)):
+            node.around, node.parts, node.chars, node.linked = frozenset(), headings, 0, 0
+            for heading in headings:
+                heading.parent = node
+        elif node.around and node.around <= SUBJECTS and node.subject and node.tag not in DROPPED:
+            points, chars, linked = sums[node]
+            if points >= (MIN_PARAGRAPH if node.tag in PARAGRAPHS else MIN_SECTION) and linked <= MAX_LINKED * chars:
+                node.around = frozenset()
+
+
+def _headings(root: Node) -> list[Node]:
+    """The outermost headings in ``root`` that no other ``around`` leaves out, in page order."""
+    waiting, found = [root], []
+    while waiting:
+        node = waiting.pop()
+        if node.tag in HEADINGS:
+            found.append(node)
+        else:
+            waiting += [x for x in reversed(node.parts) if isinstance(x, Node) and not x.around]
+    return found
+
+
 def _descend(root: Node) -> Iterator[Node]:
     """The nodes that are not left out, in page order."""
     waiting = [root]
@@ -227,6 +288,7 @@ def main_text(html: str | None) -> str:
     """The blocks of the page's main text, with an empty line between them."""
     root = parse(html or "")
     _keep_wrappers(root)
+    _keep_article_parts(root)
     nodes = list(_descend(root))
     for node in nodes:
         if not (points := _points(node)):
@@ -245,17 +307,24 @@ def main_text(html: str | None) -> str:
     while whole and whole.tag not in _WHOLE:
         whole = whole.parent
     if whole:
-        return "\n\n".join(_text([whole]))
+        return "\n\n".join(_text([x for x in whole.parent.parts if x is whole or _goes_with(x, whole, score)]))
     if not best.parent:
         return "\n\n".join(_text([best]))
     beside = [x for x in best.parent.parts if isinstance(x, str) or x is best or x.linked <= MAX_LINKED * x.chars]
     return "\n\n".join(_text(beside))
 
 
+def _goes_with(other: Node | str, whole: Node, score: Callable[[Node], float]) -> bool:
+    """Whether ``other`` is a further article of the page's main text, not a teaser or a reply."""
+    if isinstance(other, str) or other.tag != whole.tag or other.around or not other.names <= whole.names:
+        return False
+    return not other.linked or (other.linked <= MAX_LINKED * other.chars and score(other) >= MIN_ARTICLE * score(whole))
+
+
 def page_texts(pages: DataFrame, html_col: str = "html") -> DataFrame:
     """``pages`` with ``text``, the page's main text, and ``n_chars``, its code points.
 
-    Null, empty and textless pages have an empty text.  Repeated rows give equal texts; columns
+    Null, empty and textless pages have an empty text, and an empty table gives an empty result.  Repeated rows give equal texts; columns
     named ``text`` or ``n_chars`` that were there before are overwritten.
     """
     rows = with_package(pages).withColumn("text", _extracted(F.col(html_col)))

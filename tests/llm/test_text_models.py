@@ -1,6 +1,7 @@
 """Vector search, page text, piece encoding, toxicity and components."""
 
 import os
+import time
 
 import numpy as np
 import pytest
@@ -81,6 +82,33 @@ def test_wrappers_of_the_main_text_stay_whatever_their_name(page):
     assert main_text(f"<html><body>{page}</body></html>") == "Birds\n\nMany quiet birds, old and young, sing near the river.\n\nThen, at night, they sleep."
 
 
+WHOLE = "Birds\n\nMany quiet birds, old and young, sing near the river.\n\nThen, at night, they sleep."
+
+
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        (f"<article>{ARTICLE}</article><article><h2>Fish</h2><p>They swim.</p></article>", f"{WHOLE}\n\nFish\n\nThey swim."),
+        (f"<main><article>{ARTICLE}</article><article><p>They swim.</p></article></main>", f"{WHOLE}\n\nThey swim."),
+        (f"<article>{ARTICLE}</article><article><a href=/>Fish</a> more</article><article class=related><p>Read on</p></article>", WHOLE),
+        (f"<article><header><h1>Birds</h1><p>By Ann, 3 minutes</p></header>{ARTICLE[14:]}</article>", WHOLE),
+        (f'<header><h1>The Site</h1></header><article><div class="entry-header"><h1>Birds</h1></div>{ARTICLE[14:]}</article>', WHOLE),
+        (f'<article>{ARTICLE}<p class="social-history">Once, people kept them.</p></article>', f"{WHOLE}\n\nOnce, people kept them."),
+        (f'<article>{ARTICLE}<section class="search-results"><p>We looked, long and hard, for nests.</p><p>None, alas.</p></section></article>', f"{WHOLE}\n\nWe looked, long and hard, for nests.\n\nNone, alas."),
+        (f'<article>{ARTICLE}<div class="ad">Buy, buy, buy, buy, buy</div><div class="share-buttons"><a href=/>One, two, three, four</a></div></article>', WHOLE),
+    ],
+)
+def test_all_of_the_articles_is_kept(page, text):
+    assert main_text(f"<html><body>{page}{BESIDE}</body></html>") == text
+
+
+@pytest.mark.parametrize("part", ["<h3>a", "<li>a", "<div>a", "<section><p>a", "<article><h3>a</section>"])
+def test_unclosed_elements_take_linear_time(part):
+    started = time.process_time()
+    assert len(main_text(part * 30_000)) > 0
+    assert time.process_time() - started < 6
+
+
 def test_pages_without_main_text_have_none():
     assert main_text(f'<article></article><div class="ad"><p>Buy, buy, buy</p></div>{BESIDE}') == ""
 
@@ -88,6 +116,7 @@ def test_pages_without_main_text_have_none():
 def test_pages_keep_their_columns(spark):
     rows = spark.createDataFrame([(1, PAGE, "old"), (1, PAGE, "old"), (None, None, None)], "page_id long, html string, text string")
     assert sorted(r.n_chars for r in page_texts(rows).collect()) == [0, 61, 61]
+    assert page_texts(rows.limit(0)).collect() == []
 
 
 def test_pieces_equal_the_library_and_decode_to_the_text(spark):
