@@ -24,8 +24,8 @@ from newsprism.llm.tokenizer import ByteTokenizer
 #: Combinations of three lengths that are tried at most; longer windows use a coarser grid of them.
 TRIPLES = 100_000
 ROUNDS = 100
-#: Texts tokenised together.
-TEXTS = 64
+#: What describes a piece.
+COLUMNS = ["id", "start", "length", "ids_crc32", "doc_tokens"]
 
 
 def combinations(window: int) -> np.ndarray:
@@ -93,13 +93,13 @@ def packing_plan(histogram: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["length", "first", "times", "sequence", "offset"]).astype("int64")
 
 
-def _pieces(rank_file: bytes, window: int, end_id: int):
+def _pieces(rank_file: bytes, window: int, end_id: int, with_ids: bool):
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = ByteTokenizer(rank_file)
         for batch in batches:
-            row, start, length, crc, tokens = [], [], [], [], []
+            row, start, length, crc, tokens, held = [], [], [], [], [], []
             for i, text in enumerate(batch.column("text")):
                 ids = tokenizer.encode(text.as_py() or "") + end
                 for at in range(0, len(ids), 4 * window):
@@ -109,15 +109,21 @@ def _pieces(rank_file: bytes, window: int, end_id: int):
                     length.append(len(piece) // 4)
                     crc.append(crc32(piece))
                     tokens.append(len(ids) // 4)
+                    if with_ids:
+                        held.append(np.frombuffer(piece, "<i4"))
             counts = [pa.array(x, pa.int64()) for x in (start, length, crc, tokens)]
-            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(row, pa.int64())), *counts], ["id", "start", "length", "ids_crc32", "doc_tokens"])
+            columns = dict(zip(COLUMNS, [batch.column("id").take(pa.array(row, pa.int64())), *counts]))
+            if with_ids:
+                columns["ids"] = pa.array(held, pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_pydict(columns)
 
     return run
 
 
-def token_pieces(docs: DataFrame, rank_file: bytes, window: int = 1024, end_id: int = 0) -> DataFrame:
-    """(id, start, length, ids_crc32, doc_tokens): each document's ids and ``end_id``, cut at multiples of ``window``."""
-    return docs.select("id", "text").mapInArrow(_pieces(rank_file, window, end_id), "id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint")
+def token_pieces(docs: DataFrame, rank_file: bytes, window: int = 1024, end_id: int = 0, with_ids: bool = False) -> DataFrame:
+    """``COLUMNS`` and, if asked for, ``ids``: each document's ids and ``end_id``, cut at multiples of ``window``."""
+    schema = ", ".join(f"{c} bigint" for c in COLUMNS) + (", ids array<int>" if with_ids else "")
+    return docs.select("id", "text").mapInArrow(_pieces(rank_file, window, end_id, with_ids), schema)
 
 
 def _numbered(rests: DataFrame) -> DataFrame:
@@ -147,19 +153,20 @@ def _placed(plan: pd.DataFrame):
     return place
 
 
-def pack(docs: DataFrame, rank_file: bytes, window: int = 1024, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def pack(docs: DataFrame, rank_file: bytes, window: int = 1024, end_id: int = 0, with_ids: bool = False, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Where each piece of each document goes: one row per piece.
 
     ``start`` and ``length`` cut the piece out of the document's ``doc_tokens`` ids (the text's
     and ``end_id``), ``ids_crc32`` is the checksum of its ids as little-endian unsigned 32-bit
     numbers, and ``offset`` is its place in ``sequence_id``, which holds at most ``window`` ids.
+    ``with_ids`` adds the piece's ``ids``, so that a sequence is its pieces' ids in order of ``offset``.
     ``rank_file`` holds the tokeniser's ranks, a base64 token and its number in each line.
 
     Null and empty texts are documents of ``end_id`` alone.  Repeated rows are packed one by one,
     ids may be null, other columns are ignored, and an empty table gives an empty result.
     """
     slim = with_package(docs).select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    pieces = token_pieces(slim, rank_file, window, end_id)
+    pieces = token_pieces(slim, rank_file, window, end_id, with_ids)
     pieces = stored(pieces.select("*", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("row")), "token-pieces")
     rests = pieces.where(F.col("length") < window)
     histogram = np.zeros(window + 1, np.int64)
@@ -167,7 +174,7 @@ def pack(docs: DataFrame, rank_file: bytes, window: int = 1024, end_id: int = 0,
         histogram[row["length"]] = row["count"]
     plan = packing_plan(histogram)
     sequences = int((plan["sequence"] + plan["times"]).max()) if len(plan) else 0
-    columns = ["id", "start", "length", "ids_crc32", "doc_tokens"]
+    columns = [*COLUMNS, *(["ids"] if with_ids else [])]
     packed = _numbered(rests).select(*columns, _placed(plan)("length", "number").alias("to")).select(*columns, "to.sequence", "to.offset")
     whole = pieces.where(F.col("length") == window).select(*columns, (F.col("row") + sequences).alias("sequence"), F.lit(0).cast("bigint").alias("offset"))
     return packed.unionByName(whole).withColumnsRenamed({"id": id_col, "sequence": "sequence_id"}).select(id_col, *columns[1:], "sequence_id", "offset")

@@ -2,9 +2,12 @@
 
 import random
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
+from newsprism.llm.queries import tokenizer_ranks
+from newsprism.llm.tokenizer import ByteTokenizer
 
 WORDS = [a + b for a in "ba ce di fo gu la me ni po ru".split() for b in "sta ren lim dor kan vel mir tos".split()]
 
@@ -41,6 +44,11 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, folder):
     texts = {r.doc_id: r for r in kept[4].collect()}
     assert len(texts[1003].text.split()) < 90 and texts[1003].n_chars == len(texts[1003].text)
     assert "ann@mail" not in texts[1006].text and "@" in texts[1006].text
+    tokenizer, own = ByteTokenizer(tokenizer_ranks()), {i: [] for i in texts}
+    for piece in sorted(kept[5].collect(), key=lambda r: r.start):
+        own[piece.doc_id] += piece.ids
+        assert piece.length == len(piece.ids)
+    assert all(np.array(found, "<u4").tobytes() == tokenizer.encode(texts[i].text or "") + bytes(4) for i, found in own.items())
     assert set(ids[5]) == set(texts) and {(r._id, r._new) for r in texts.values()} == {(7, 8)}
 
 
