@@ -41,8 +41,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' tokens are dealt to sequences of at most 1024."""
-    return pack(docs, tokenizer_ranks(), window=1024, end_id=0)
+    """The documents' token ids are dealt to sequences of at most 1024."""
+    return pack(docs, tokenizer_ranks(), window=1024, end_id=0, with_ids=True)
 
 
 def _like(docs: DataFrame, changed: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the ``documents`` of a folder; returns where each piece of each document is packed."""
+    """All stages over the ``documents`` of a folder; returns the ids of each piece of each document, and where it is packed."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
