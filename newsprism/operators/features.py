@@ -18,6 +18,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsprism.functions.text import tfidf_terms
+from newsprism.operators.wide_pca import leading_axes
+from newsprism.workspace import materialize
+
+#: Dimensions up to which the covariance matrix is computed, 8 MB in each task.
+WIDE = 1024
 
 
 def _lit_array(values) -> Column:
@@ -140,19 +145,23 @@ class Projection:
 
 
 def fit_pca(df: DataFrame, k: int = 2, in_col: str = "z") -> Projection:
-    """Top-k principal axes of the covariance matrix (one distributed Gramian pass)."""
+    """Top-k principal axes of the covariance matrix.
+
+    Up to ``WIDE`` dimensions one pass computes the matrix; wider vectors take a few passes
+    without it and give the same axes within ``wide_pca.leading_axes``' tolerance.
+    """
     vec = df.select(array_to_vector(F.col(in_col)).alias("v"))
-    mean = df.select(Summarizer.mean(array_to_vector(F.col(in_col))).alias("m")).first()["m"].toArray()
-    model = PCA(k=k, inputCol="v", outputCol="p").fit(vec)
-    pc = model.pc.toArray()
-    comps = []
-    for j in range(pc.shape[1]):
-        u = pc[:, j]
-        if u[np.argmax(np.abs(u))] < 0:
-            u = -u
-        comps.append(u.tolist())
-    ratios = [None if np.isnan(r) else float(r) for r in model.explainedVariance.toArray()]
-    return Projection(comps, mean.tolist(), ratios)
+    stats = vec.select(Summarizer.metrics("mean", "variance", "count").summary(F.col("v")).alias("s")).first()["s"]
+    mean = stats["mean"].toArray()
+    if len(mean) > WIDE:
+        values, axes = leading_axes(materialize(df.select(in_col)), in_col, mean, stats["count"], k)
+        total = stats["variance"].toArray().sum()
+        shares = values / total if total else np.full(len(values), np.nan)
+    else:
+        model = PCA(k=k, inputCol="v", outputCol="p").fit(vec)
+        axes, shares = model.pc.toArray(), model.explainedVariance.toArray()
+    comps = [(-u if u[np.argmax(np.abs(u))] < 0 else u).tolist() for u in axes.T]
+    return Projection(comps, mean.tolist(), [None if np.isnan(r) else float(r) for r in shares])
 
 
 def as_vector(df: DataFrame, in_col: str, out_col: str) -> DataFrame:

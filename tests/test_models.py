@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from newsprism.operators import cluster, metrics, profile
+from newsprism.operators import cluster, features, metrics, profile
 from newsprism.operators.features import fit_pca, fit_scaler, l2_normalize, tfidf
 from newsprism.sources.vectors import parse_vectors
 
@@ -81,6 +81,24 @@ def test_pca_matches_numpy(spark):
         assert proj.ratios[j] == pytest.approx(vals[order[j]] / vals.sum(), rel=1e-6)
 
 
+def test_axes_of_wide_vectors_match_numpy(spark):
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(400, 40)) * np.linspace(3, 1, 40) @ rng.normal(size=(40, 3072)) / 55 + rng.normal(size=(400, 3072)) / 10 + 5
+    proj = fit_pca(spark.createDataFrame([(row.tolist(),) for row in x], "z ARRAY<DOUBLE>").repartition(3), 2)
+    _, sizes, axes = np.linalg.svd(x - x.mean(0), full_matrices=False)
+    for mine, axis in zip(proj.components, axes):
+        assert np.allclose(mine, axis * np.sign(axis[np.argmax(np.abs(axis))]), atol=1e-5)
+    assert proj.ratios == pytest.approx((sizes**2 / (sizes**2).sum())[:2].tolist(), rel=1e-6)
+
+
+def test_axes_of_few_or_equal_wide_vectors(spark, monkeypatch):
+    monkeypatch.setattr(features, "WIDE", 2)
+    fit = lambda rows: fit_pca(spark.createDataFrame([(row,) for row in rows], "z ARRAY<DOUBLE>"), 2)
+    line = fit([[1.0, 2.0, 3.0], [2.0, 4.0, 6.0], [3.0, 6.0, 9.0]])
+    assert np.allclose(line.components[0], np.array([1, 2, 3]) / 14**0.5) and line.ratios == pytest.approx([1, 0])
+    assert fit([[1.0, 2.0, 3.0]] * 4).ratios == [None, None]
+
+
 def test_assign_ties_go_to_lower_cluster(spark):
     df = spark.createDataFrame([(1, [1.0])], "id INT, z ARRAY<DOUBLE>")
     r = cluster.assign(df, [[0.0], [2.0]]).first()
