@@ -224,3 +224,14 @@ def test_cost_and_budget(spark):
     assert profile.embedding_cost(big).first().cost_usd == pytest.approx(0.13)
     empty = profile.token_stats(df.where("false")).first()
     assert (empty.articles, empty.total_tokens, empty.mean_tokens) == (0, 0, None)
+
+
+def test_silhouette_task_reads_large_blocks_once(spark):
+    """A distance counts for both of its rows, far from the origin as well, and copies are at distance 0."""
+    rng = np.random.default_rng(5)
+    x, y = rng.normal(size=(700, 6)) + 1000, rng.normal(size=(600, 6)) + 1001
+    y[:50] = x[:50]
+    of_x, of_y = (np.eye(3)[rng.integers(0, 3, len(part))] for part in (x, y))
+    plain = np.sqrt(((x[:, None] - y[None]) ** 2).sum(-1))
+    sums_x, sums_y = cluster._distance_sums(x, y, of_x, of_y)
+    assert np.allclose(sums_x, plain @ of_y) and np.allclose(sums_y, plain.T @ of_x)
