@@ -84,3 +84,17 @@ def test_intervals_are_those_of_drawn_rows(spark):
     sure = metrics.report_intervals(spark.createDataFrame([("a", "a")] * 5, "truth STRING, predicted STRING")).collect()
     assert all(r.low == r.high == r.value == 1 for r in sure)
     assert metrics.report_intervals(df.where("false")).count() == 0
+
+
+def test_only_likely_pairs_of_texts_are_compared(spark):
+    """Texts that share many frequent words but are not similar make few signatures in common."""
+    from newsprism.operators import similar_texts
+
+    rng = np.random.default_rng(2)
+    frequent, rare = (rng.integers(0, 1 << 62, n) for n in (150, 60_000))
+    shares = dict.fromkeys(frequent.tolist(), 0.4)
+    texts = [(i, np.r_[rng.choice(frequent, 60, replace=False), rng.choice(rare, 120, replace=False)].tolist()) for i in range(400)]
+    signed = [spark.createDataFrame(texts, "key BIGINT, words ARRAY<BIGINT>").where(where).mapInArrow(
+        similar_texts._signatures(0.8, every, shares), "key BIGINT, size INT, signature BIGINT, sketch0 BIGINT, sketch1 BIGINT, sketch2 BIGINT, sketch3 BIGINT") for where, every in (("key < 200", True), ("key >= 200", False))]
+    pairs = signed[0].select("key", "signature").join(signed[1].select(signed[1]["key"].alias("other"), "signature"), "signature").select("key", "other").distinct()
+    assert pairs.count() < 0.01 * 200 * 200
