@@ -100,3 +100,13 @@ def test_repeated_and_null_lemmas_mean_the_same_on_both_paths(spark, monkeypatch
     for limit in (2_000_000, 0):
         monkeypatch.setattr(lexicon, "MAX_BROADCAST_FORMS", limit)
         assert {r.id: r.lemmas for r in lexicon.lemmatize(docs, "tokens", table).collect()} == {1: ["ir", "sol", "ir"], 2: []}
+
+
+def test_long_batches_are_mapped_a_few_texts_at_a_time():
+    import pyarrow as pa
+
+    from newsprism.functions.text import TEXTS_AT_ONCE, map_texts
+
+    texts = [None if i % 7 == 0 else f"t{i}" for i in range(2 * TEXTS_AT_ONCE + 3)]
+    assert map_texts(str.upper, pa.array(texts), pa.string()).to_pylist() == [text and text.upper() for text in texts]
+    assert map_texts(len, pa.array([], pa.string()), pa.int64()).to_pylist() == []
