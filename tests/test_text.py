@@ -1,9 +1,12 @@
 """Text cleaning: combining, HTML stripping, accent folding, tokens, stop words, lemmas."""
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from newsprism.functions import lexicon
 from newsprism.functions import text as tx
+from newsprism.session import BATCH_ROWS, BATCH_SETTING
+from newsprism.sources.tables import Tables
 
 
 def test_combine_strips_edges_and_propagates_null(spark):
@@ -110,3 +113,17 @@ def test_long_batches_are_mapped_a_few_texts_at_a_time():
     texts = [None if i % 7 == 0 else f"t{i}" for i in range(2 * TEXTS_AT_ONCE + 3)]
     assert map_texts(str.upper, pa.array(texts), pa.string()).to_pylist() == [text and text.upper() for text in texts]
     assert map_texts(len, pa.array([], pa.string()), pa.int64()).to_pylist() == []
+
+
+def test_workers_get_few_articles_at_a_time(spark, tmp_path):
+    """A session without a setting of its own is given small batches; a chosen number stays."""
+    def largest_batch(session):
+        Tables(session, str(tmp_path))
+        size = F.arrow_udf(lambda texts: pa.array([len(texts)] * len(texts), pa.int64()), "bigint")
+        return session.range(3000, numPartitions=1).select(size(F.col("id").cast("string")).alias("n")).agg(F.max("n")).first()[0]
+
+    plain, chosen = spark.newSession(), spark.newSession()
+    plain.conf.unset(BATCH_SETTING)
+    chosen.conf.set(BATCH_SETTING, 2000)
+    assert largest_batch(plain) == BATCH_ROWS
+    assert largest_batch(chosen) == 2000
