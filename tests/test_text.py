@@ -127,3 +127,13 @@ def test_workers_get_few_articles_at_a_time(spark, tmp_path):
     chosen.conf.set(BATCH_SETTING, 2000)
     assert largest_batch(plain) == BATCH_ROWS
     assert largest_batch(chosen) == 2000
+
+
+def test_stop_words_are_looked_up_in_a_set(spark):
+    """Each token costs one look-up, however long the list; null tokens go, and an empty list keeps all others."""
+    df = spark.createDataFrame([(1, ["a", "w3", None, "b", "a"])], "id INT, tokens ARRAY<STRING>")
+    stop = spark.createDataFrame([(f"w{i}",) for i in range(80)] + [(None,)], "word STRING")
+    found = lexicon.remove_stopwords(df, "tokens", stop)
+    assert "INSET" in found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.first().tokens == ["a", "b", "a"]
+    assert lexicon.remove_stopwords(df, "tokens", stop.limit(0)).first().tokens == ["a", "w3", "b", "a"]
