@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from newsprism.session import ship_package
+from newsprism.session import keep_batches_small, ship_package
 from newsprism.workspace import fresh_dir
 
 
@@ -29,6 +29,7 @@ def free_name(df: DataFrame, name: str) -> str:
 
 
 def with_package(df: DataFrame) -> DataFrame:
-    """``df``, once the session's Python workers can import this package."""
+    """``df``, once the session's Python workers can import this package and get few texts at a time."""
     ship_package(df.sparkSession)
+    keep_batches_small(df.sparkSession)
     return df

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsprism.functions.text import TEXTS_AT_ONCE
 from newsprism.llm.common import stored, with_package
 from newsprism.llm.tokenizer import ByteTokenizer
 
@@ -98,46 +99,52 @@ def _pieces(rank_file: bytes, window: int, end_id: int, with_ids: bool):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = ByteTokenizer(rank_file)
-        for batch in batches:
-            row, start, length, crc, tokens, held = [], [], [], [], [], []
+        met = [0] * (window + 1)
+        for batch in (batch.slice(at, TEXTS_AT_ONCE) for batch in batches for at in range(0, len(batch), TEXTS_AT_ONCE)):
+            row, start, length, crc, tokens, within, held = [], [], [], [], [], [], []
             for i, text in enumerate(batch.column("text")):
                 ids = tokenizer.encode(text.as_py() or "") + end
                 for at in range(0, len(ids), 4 * window):
                     piece = ids[at : at + 4 * window]
+                    n = len(piece) // 4
                     row.append(i)
                     start.append(at // 4)
-                    length.append(len(piece) // 4)
+                    length.append(n)
                     crc.append(crc32(piece))
                     tokens.append(len(ids) // 4)
-                    if with_ids:
-                        held.append(np.frombuffer(piece, "<i4"))
-            counts = [pa.array(x, pa.int64()) for x in (start, length, crc, tokens)]
-            columns = dict(zip(COLUMNS, [batch.column("id").take(pa.array(row, pa.int64())), *counts]))
+                    within.append(met[n])
+                    met[n] += 1
+                if with_ids:
+                    held.append(ids)
+            counts = [pa.array(x, pa.int64()) for x in (start, length, crc, tokens, within)]
+            columns = dict(zip([*COLUMNS, "within"], [batch.column("id").take(pa.array(row, pa.int64())), *counts]))
             if with_ids:
-                columns["ids"] = pa.array(held, pa.list_(pa.int32()))
+                columns["ids"] = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *length]), pa.int32()), pa.array(np.frombuffer(b"".join(held), "<i4")))
             yield pa.RecordBatch.from_pydict(columns)
 
     return run
 
 
 def token_pieces(docs: DataFrame, rank_file: bytes, window: int = 1024, end_id: int = 0, with_ids: bool = False) -> DataFrame:
-    """``COLUMNS`` and, if asked for, ``ids``: each document's ids and ``end_id``, cut at multiples of ``window``."""
-    schema = ", ".join(f"{c} bigint" for c in COLUMNS) + (", ids array<int>" if with_ids else "")
+    """``COLUMNS``, ``within`` and, if asked for, ``ids``: each document's ids and ``end_id``, cut at multiples of ``window``.
+
+    ``within`` counts the pieces of equal length before this one in its partition.
+    """
+    schema = ", ".join(f"{c} bigint" for c in [*COLUMNS, "within"]) + (", ids array<int>" if with_ids else "")
     return docs.select("id", "text").mapInArrow(_pieces(rank_file, window, end_id, with_ids), schema)
 
 
 def _numbered(rests: DataFrame) -> DataFrame:
     """``rests`` with ``number``: a count from 0 within each length.
 
-    Rows are numbered within their partition, after the totals of the partitions before it, so
-    that a length which many documents share is not gathered in one task.
+    A piece's count within its partition is added to the totals of the partitions before it.  These are sent to
+    all tasks, some kilobytes for each partition, so that the pieces and their ids stay where they are.
     """
     totals = rests.groupBy("length", "part").agg(F.count("*").alias("n"))
     before = F.sum("n").over(Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
-    within = F.row_number().over(Window.partitionBy("length", "part").orderBy("row")) - 1
-    own = rests.withColumn("within", within)
-    totals = totals.select(F.col("length").alias("l"), F.col("part").alias("p"), F.coalesce(before, F.lit(0)).alias("before"))
-    return own.join(totals, (own.length == totals.l) & (own.part == totals.p)).withColumn("number", F.col("within") + F.col("before")).drop("within", "before", "l", "p")
+    totals = totals.select("part", F.struct("length", F.coalesce(before, F.lit(0)).alias("n")).alias("entry"))
+    offsets = totals.groupBy("part").agg(F.map_from_entries(F.collect_list("entry")).alias("before"))
+    return rests.join(F.broadcast(offsets), "part").withColumn("number", F.col("within") + F.col("before")[F.col("length")]).drop("within", "before")
 
 
 def _placed(plan: pd.DataFrame):

@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
+from newsprism.llm.common import with_package
 from newsprism.llm.packing import pack, packing_plan
 from newsprism.llm.passages import MIN_WORDS, passage_digests, remove_repeated_passages, without_repeats
 from newsprism.llm.pseudonyms import Pseudonyms, pseudonymise
@@ -19,6 +20,7 @@ from newsprism.llm.quality import PRIOR, adaptive_limits, quality_verdicts
 from newsprism.llm.queries import tokenizer_ranks
 from newsprism.llm.sharding import balanced_shards
 from newsprism.llm.simhash import near_duplicates, without_near_duplicates
+from newsprism.session import BATCH_ROWS, BATCH_SETTING
 
 WORDS = "the old river house stands near a green field and many quiet birds sing there when cold rain falls on its stone roof tonight".split()
 #: Columns whose names the operators also use inside.
@@ -166,6 +168,22 @@ def test_packed_pieces_hold_each_token_once(docs, none):
     assert pack(none, tokenizer_ranks()).collect() == []
 
 
+def test_token_ids_are_not_sent_between_tasks(docs):
+    """Places come to the pieces; the pieces, which hold the bulk of the bytes, are neither sorted nor shuffled."""
+    packed = pack(docs, tokenizer_ranks(), with_ids=True)
+    plan = docs.sparkSession._jvm.PythonSQLUtils.explainString(packed._jdf.queryExecution(), "formatted")
+    sent = [node for node in plan.split("\n\n") if re.match(r"\(\d+\) (Exchange|Sort|BroadcastExchange)\b", node.strip())]
+    assert sent and not [node for node in sent if re.search(r"\bids#", node)]
+    assert all(len(r.ids) == r.length and crc32(np.array(r.ids, "<u4").tobytes()) == r.ids_crc32 for r in packed.collect())
+
+
+def test_workers_get_few_documents_at_a_time(spark):
+    plain = spark.newSession()
+    plain.conf.unset(BATCH_SETTING)
+    with_package(plain.range(1))
+    assert plain.conf.get(BATCH_SETTING) == str(BATCH_ROWS)
+
+
 def test_plan_fills_windows_and_uses_the_histogram_up():
     histogram = np.random.default_rng(2).poisson(40, 257)
     histogram[[0, 256]] = 0
